@@ -33,6 +33,7 @@ from research_signals.operators import (
 )
 from research_signals.plans import build, ingest
 from research_signals.sources import feeds
+from research_signals.streaming import jobs as streams
 from research_signals.tables import read_table, table_path
 
 KEYWORD_FILTER_EXAMPLE = ["RAG", "judge model", "tool use", "Ａgent"]
@@ -412,3 +413,40 @@ def reingest_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return build.refresh_all(_pages(spark, base_dir), workspace.run_dir(spark, "refresh"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark, name):
+    root = workspace.run_dir(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_daily_repo_stars(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ck = _stream_dirs(spark, "stream_daily_repo_stars")
+    return streams.daily_repo_stars(spark, table_path(base_dir, "repo_records"), sink, ck)
+
+
+def stream_repo_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ck = _stream_dirs(spark, "stream_repo_latest")
+    return streams.repo_latest(spark, table_path(base_dir, "repo_records"), sink, ck)
+
+
+def stream_topic_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ck = _stream_dirs(spark, "stream_topic_counts_hourly")
+    return streams.topic_counts_hourly(spark, table_path(base_dir, "doc_snapshots"), sink, ck)
+
+
+def stream_focus_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ck = _stream_dirs(spark, "stream_focus_alerts")
+    return streams.focus_alerts(spark, table_path(base_dir, "doc_snapshots"), sink, ck)
+
+
+def stream_dedupe_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    sink, ck = _stream_dirs(spark, "stream_dedupe_payloads")
+    return streams.dedupe_payloads(spark, table_path(base_dir, "feed_pages"), sink, ck)
+
+
+def stream_ingest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    root, ck = _stream_dirs(spark, "stream_ingest_payloads")
+    return streams.ingest_payloads(spark, table_path(base_dir, "feed_pages"), root, ck)
