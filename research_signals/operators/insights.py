@@ -17,6 +17,9 @@ from research_signals.operators.topics import flag_name, tag_documents, topic_mo
 MIN_TERM_LENGTH = 4
 # A term needs this many recent documents before its growth is ranked.
 MIN_RECENT_DOCS = 3
+# Emerging terms compare half-years: publication is sparse at the recent end,
+# so shorter windows hold too few documents per term to rank.
+EMERGING_WINDOW_DAYS = 182
 
 
 def _window_flags(ts, ref, days: int):
@@ -25,7 +28,7 @@ def _window_flags(ts, ref, days: int):
 
 
 def emerging_terms(docs: DataFrame, repos: DataFrame, n: int = presets.TOP_TERMS_N,
-                   window_days: int = presets.MOMENTUM_WINDOW_DAYS) -> DataFrame:
+                   window_days: int = EMERGING_WINDOW_DAYS) -> DataFrame:
     """Terms gaining momentum across papers and repositories.
 
     Terms are title words of documents (runs of letters and digits, at least
