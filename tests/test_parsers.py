@@ -115,6 +115,7 @@ FEED_HEAD = f'<?xml version="1.0"?>\n<feed xmlns="{ATOM}" xmlns:px="urn:x"><titl
 
 
 def test_feed_edge_cases(spark):
+    # Feeds made up for the test: every oddity the parser must survive.
     entry = (
         "<entry><id>http://x/abs/1v1</id><title>\n A &amp; b\n c </title>"
         "<author><name> N1 </name></author><author/><category term=\"c1\"/><category scheme=\"s\"/>"
@@ -142,6 +143,7 @@ def test_feed_edge_cases(spark):
 
 
 def test_search_edge_cases(spark):
+    # Search responses made up for the test.
     pages = _pages(spark, [
         ("github", '{"items":[{"id":7}]}'),
         ("github", '{"items":[{"id":null,"description":null,"language":null,"stargazers_count":null,'
