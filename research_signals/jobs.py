@@ -35,6 +35,7 @@ from research_signals.plans import build, ingest
 from research_signals.sources import feeds
 from research_signals.streaming import jobs as streams
 from research_signals.tables import read_table, table_path
+from research_signals.tables import sink_parquet as sink_parquet_table
 
 KEYWORD_FILTER_EXAMPLE = ["RAG", "judge model", "tool use", "Ａgent"]
 REINGEST_START = dt.date(2025, 6, 1)
@@ -81,6 +82,45 @@ def extract_paper_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return papers.extract_paper_ids(_papers(spark, base_dir))
 
 
+def scan_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The document table as stored, with its declared schema."""
+    return _docs(spark, base_dir)
+
+
+def sink_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the document table to a new table twice (the second write replaces
+    the first) and read it back."""
+    out = workspace.run_dir(spark, "documents_copy")
+    docs = _docs(spark, base_dir)
+    sink_parquet_table(docs, out)
+    sink_parquet_table(docs, out)
+    return spark.read.parquet(out)
+
+
+def sink_raw_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace a raw paper snapshot with the paper records, counting the rows
+    during the write; returns the snapshot as stored."""
+    out = workspace.run_dir(spark, "raw_snapshot")
+    written = ingest.replace_unless_empty(_papers(spark, base_dir), out)
+    stored = spark.read.parquet(out) if written else _papers(spark, base_dir).limit(0)
+    return stored.select(*schemas.RAW_PAPERS.fieldNames())
+
+
+def union_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both raw tables conformed and unioned, before cleaning."""
+    return documents.conform(_papers(spark, base_dir), _repos(spark, base_dir))
+
+
+def normalize_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles and bodies of the document table trimmed of spaces, '' as NULL; no row dropped."""
+    return documents.normalize_text(_docs(spark, base_dir))
+
+
+def drop_empty_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents whose title or body is not NULL (as stored, without trimming)."""
+    return documents.drop_empty_documents(_docs(spark, base_dir))
+
+
 def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.cleaning_report(_papers(spark, base_dir), _repos(spark, base_dir))
 

@@ -372,8 +372,26 @@ SELECT 'github', count(*)::BIGINT, count(DISTINCT ingested_at)::BIGINT, max(inge
 FROM repo_records
 """
 
+SCAN_PARQUET = f"SELECT {DOC_COLS} FROM doc_snapshots"
+SINK_PARQUET = SCAN_PARQUET
+SINK_RAW_SNAPSHOT = "SELECT * FROM paper_records"
+UNION_SOURCES = f"SELECT * FROM {_CONFORMED}"
+NORMALIZE_TEXT = """
+SELECT source, source_id, doc_id, nullif(trim(title, ' '), '') AS title,
+       nullif(trim(body_text, ' '), '') AS body_text, authors, tags, url, published_at, updated_at,
+       language, stars, ingested_at
+FROM doc_snapshots
+"""
+DROP_EMPTY_DOCUMENTS = f"SELECT {DOC_COLS} FROM doc_snapshots WHERE coalesce(title, body_text) IS NOT NULL"
+
 # Query name -> SQL, for every job whose result the SQL above states exactly.
 BY_JOB = {
+    "scan_parquet": SCAN_PARQUET,
+    "sink_parquet": SINK_PARQUET,
+    "sink_raw_snapshot": SINK_RAW_SNAPSHOT,
+    "union_sources": UNION_SOURCES,
+    "normalize_text": NORMALIZE_TEXT,
+    "drop_empty_documents": DROP_EMPTY_DOCUMENTS,
     "papers_to_documents": PAPERS_TO_DOCUMENTS,
     "repos_to_documents": REPOS_TO_DOCUMENTS,
     "build_documents": BUILD_DOCUMENTS,

@@ -4,7 +4,7 @@ topics, merge new rows into a stored table, and refresh everything in order."""
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +46,23 @@ def build_documents(papers: DataFrame, repos: DataFrame, out_path: str) -> Build
 class SubsetResult:
     subset: DataFrame  # the subset read back from storage
     counts: DataFrame  # per source plus total, of the rows written
-    sample: DataFrame = field(default=None)  # five repeatable rows of the stored subset
+    sample: DataFrame  # five repeatable rows of the stored subset
 
 
 def publish_subset(docs: DataFrame, keyword_list: list[str], out_path: str) -> SubsetResult:
     """Filter documents by keywords, replace the subset table at `out_path`,
-    re-read it, and report its total and per-source counts and a sample."""
+    re-read it, and store its total and per-source counts and a five-row
+    sample next to it (`<out_path>_counts`, `<out_path>_sample`).
+
+    The counts come from the stored subset, so they report what was written.
+    """
     spark = docs.sparkSession
     keywords.keyword_filter(docs, keyword_list).write.mode("overwrite").parquet(out_path)
     stored = spark.read.parquet(out_path)
-    return SubsetResult(subset=stored, counts=counts.counts_with_total(stored),
-                        sample=counts.preview(stored))
+    counts.counts_with_total(stored).write.mode("overwrite").parquet(f"{out_path}_counts")
+    counts.preview(stored).write.mode("overwrite").parquet(f"{out_path}_sample")
+    return SubsetResult(subset=stored, counts=spark.read.parquet(f"{out_path}_counts"),
+                        sample=spark.read.parquet(f"{out_path}_sample"))
 
 
 def publish_ai_subset(docs: DataFrame, out_path: str) -> SubsetResult:
