@@ -4,6 +4,7 @@ topics, merge new rows into a stored table, and refresh everything in order."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,9 +145,10 @@ def upsert_documents(spark: SparkSession, table_path: str, new_rows: DataFrame)
         touched = incoming.select("bucket").distinct()
         current = stored.join(touched, "bucket", "left_semi").select(*DOCUMENT_COLUMNS)
         candidates = current.unionByName(incoming.drop("bucket"))
-        # The merge reads buckets it is about to replace, so it is staged first.
-        staged = f"{table_path}_staged_merge"
-        latest_per_doc(candidates).withColumn("bucket", _bucket()).write.mode("overwrite").parquet(staged)
+        # The merge reads buckets it is about to replace, so it is staged first,
+        # in a folder of its own for this merge.
+        staged = f"{table_path}_staging/{uuid.uuid4().hex}"
+        latest_per_doc(candidates).withColumn("bucket", _bucket()).write.parquet(staged)
         merged = spark.read.parquet(staged)
     else:
         merged = latest_per_doc(incoming.drop("bucket")).withColumn("bucket", _bucket())
