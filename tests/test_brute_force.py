@@ -8,6 +8,7 @@ import re
 import pytest
 
 from research_signals import jobs
+from tests.compare import norm
 
 WHITESPACE = re.compile(r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$")
 
@@ -218,3 +219,27 @@ def test_top_title_terms(spark, request, where):
     for term, c in counts.items():
         if c > fiftieth + 0.002 * n:
             assert term in got
+
+
+def test_upsert_documents_job(spark, sf001):
+    """Each doc_id once, with its latest ingestion time over the stored
+    documents and the documents built from the raw tables, and a row that is
+    one of those candidates."""
+    from research_signals.operators import documents
+    from research_signals.tables import read_table
+
+    stored = read_table(spark, sf001, "doc_snapshots")
+    built = documents.build_documents(read_table(spark, sf001, "paper_records"),
+                                      read_table(spark, sf001, "repo_records"))
+    cands = collections.defaultdict(list)
+    for r in stored.unionByName(built).collect():
+        if r.doc_id != "arxiv:":
+            cands[r.doc_id].append(tuple(norm(x) for x in r))
+    got = jobs.upsert_documents(spark, sf001).collect()
+    assert len(got) == len(cands)
+    cols = stored.columns
+    for g in got:
+        rows = cands[g.doc_id]
+        latest = max(r[cols.index("ingested_at")] for r in rows)
+        assert norm(g.ingested_at) == latest
+        assert tuple(norm(g[c]) for c in cols) in {r for r in rows if r[cols.index("ingested_at")] == latest}
