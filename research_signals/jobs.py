@@ -34,7 +34,7 @@ from research_signals.operators import (
 from research_signals.plans import build, ingest
 from research_signals.sources import feeds
 from research_signals.streaming import jobs as streams
-from research_signals.tables import read_table, table_path
+from research_signals.tables import read_table, spread_small_input, table_path
 from research_signals.tables import sink_parquet as sink_parquet_table
 
 KEYWORD_FILTER_EXAMPLE = ["RAG", "judge model", "tool use", "Ａgent"]
@@ -46,6 +46,11 @@ def _docs(spark, base_dir):
     return read_table(spark, base_dir, "doc_snapshots")
 
 
+def _docs_for_tagging(spark, base_dir):
+    """The document table for jobs that run the topic regexes on every row."""
+    return spread_small_input(_docs(spark, base_dir))
+
+
 def _papers(spark, base_dir):
     return read_table(spark, base_dir, "paper_records")
 
@@ -55,7 +60,8 @@ def _repos(spark, base_dir):
 
 
 def _pages(spark, base_dir):
-    return read_table(spark, base_dir, "feed_pages")
+    """Landed pages; parsing is CPU-bound per payload, so a small input is spread over the cores."""
+    return spread_small_input(read_table(spark, base_dir, "feed_pages"))
 
 
 # ---------------------------------------------------------------- documents
@@ -213,31 +219,31 @@ def analysis_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    tagged = topics.tag_documents(_docs(spark, base_dir))
+    tagged = topics.tag_documents(_docs_for_tagging(spark, base_dir))
     return tagged.select("doc_id", *[topics.flag_name(t) for t in presets.TOPIC_KEYWORDS])
 
 
 def topic_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.tag_documents(_docs(spark, base_dir)).select("doc_id", "topic_tags")
+    return topics.tag_documents(_docs_for_tagging(spark, base_dir)).select("doc_id", "topic_tags")
 
 
 def tag_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     out = workspace.run_dir(spark, "tagged_documents")
-    return build.write_tagged_documents(_docs(spark, base_dir), out)
+    return build.write_tagged_documents(_docs_for_tagging(spark, base_dir), out)
 
 
 def topic_counts_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.topic_counts_by_source(_docs(spark, base_dir))
+    return topics.topic_counts_by_source(_docs_for_tagging(spark, base_dir))
 
 
 def topic_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.topic_cooccurrence(_docs(spark, base_dir))
+    return topics.topic_cooccurrence(_docs_for_tagging(spark, base_dir))
 
 
 def matcher_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source: rows caught by the substring focus filter, by whole-word
     topic tags, by both or by neither."""
-    docs = _docs(spark, base_dir).select("source", "title", "body_text", "tags")
+    docs = _docs_for_tagging(spark, base_dir).select("source", "title", "body_text", "tags")
     tagged = topics.tag_documents(docs).withColumn(
         "f", keywords.keyword_predicate(presets.FOCUS_KEYWORDS)).withColumn(
         "t", F.size("topic_tags") > 0)
@@ -249,11 +255,11 @@ def matcher_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekly_topic_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.weekly_topic_trend(_docs(spark, base_dir))
+    return topics.weekly_topic_trend(_docs_for_tagging(spark, base_dir))
 
 
 def topic_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.topic_momentum(_docs(spark, base_dir))
+    return topics.topic_momentum(_docs_for_tagging(spark, base_dir))
 
 
 def emerging_terms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,7 +267,7 @@ def emerging_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def research_brief(spark: SparkSession, base_dir: str) -> DataFrame:
-    return insights.research_brief(_docs(spark, base_dir))
+    return insights.research_brief(_docs_for_tagging(spark, base_dir))
 
 
 def approx_top_title_terms(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -59,31 +59,28 @@ def topic_long(docs: DataFrame, keep: list[str], taxonomy: dict[str, list[str]]
     return tagged.select(*keep, F.explode("topic_tags").alias("topic"))
 
 
-def _topics_frame(spark, taxonomy) -> DataFrame:
-    """The topic list as a small table (one row per topic, in taxonomy order)."""
-    return spark.createDataFrame([(t, i) for i, t in enumerate(taxonomy)], "topic string, topic_order int")
+def _all_topics_long(docs: DataFrame, keep: list[str], taxonomy: dict[str, list[str]]) -> DataFrame:
+    """One row per (document row, topic) for every topic, with the flag value."""
+    needed = list(dict.fromkeys([*keep, "title", "body_text", "source"]))
+    flagged = add_topic_flags(add_analysis_text(docs.select(*needed)), taxonomy)
+    pairs = F.array(*[F.struct(F.lit(t).alias("topic"), F.col(flag_name(t)).alias("flag")) for t in taxonomy])
+    return flagged.select(*keep, F.explode(pairs).alias("p")).select(*keep, "p.topic", "p.flag")
 
 
 def topic_counts_by_source(docs: DataFrame, taxonomy: dict[str, list[str]] | None = None) -> DataFrame:
     """Rows and distinct doc_ids per (source, topic), zeros included.
 
-    One scan: each row is exploded into the topics it carries and counted with a
-    partial/final aggregate; the distinct count is planned as an aggregate on
-    (source, topic, doc_id) first, so no single task sees a whole topic. The
-    source x topic grid comes from the distinct sources (a handful of rows)
-    crossed with the topic list, so the zero rows add nothing that grows with
-    the data.
+    Every row contributes one (source, topic, flag) row per topic, so each
+    source present gets all topics without a join. One aggregate: the
+    conditional count combines map-side, and the distinct count is planned as
+    an aggregate on (source, topic, doc_id) first, so no task holds a whole
+    topic.
     """
     taxonomy = taxonomy or presets.TOPIC_KEYWORDS
-    long = topic_long(docs, ["source", "doc_id"], taxonomy)
-    counts = long.groupBy("source", "topic").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("doc_id").alias("n_docs"))
-    grid = docs.select("source").distinct().select(
-        "source", F.explode(F.array(*[F.lit(t) for t in taxonomy])).alias("topic"))
-    return (grid.join(counts, ["source", "topic"], "left")
-            .select("source", "topic",
-                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-                    F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs")))
+    long = _all_topics_long(docs, ["source", "doc_id"], taxonomy)
+    return long.groupBy("source", "topic").agg(
+        F.count_if("flag").alias("n_rows"),
+        F.count_distinct(F.when(F.col("flag"), F.col("doc_id"))).alias("n_docs"))
 
 
 def topic_cooccurrence(docs: DataFrame, taxonomy: dict[str, list[str]] | None = None) -> DataFrame:
@@ -122,28 +119,30 @@ def topic_momentum(docs: DataFrame, window_days: int = presets.MOMENTUM_WINDOW_D
     ref is the latest published_at; recent is (ref - w, ref], prior is
     (ref - 2w, ref - w]. growth = (recent - prior) / prior, NULL when prior is 0.
     The reference time is a scalar subquery, computed once and inlined into
-    the filter.
+    the filter. One global aggregate of conditional distinct counts gives one
+    row, which is unpacked into one row per topic, so every topic appears.
     """
     taxonomy = taxonomy or presets.TOPIC_KEYWORDS
     ref = docs.agg(F.max("published_at")).scalar()
     w = F.expr(f"INTERVAL {int(window_days)} DAYS")
-    long = topic_long(docs.filter(F.col("published_at").isNotNull()), ["doc_id", "published_at"], taxonomy)
     ts = F.col("published_at")
-    windowed = long.select(
-        "topic", "doc_id",
-        ((ts > ref - w) & (ts <= ref)).alias("recent"),
-        ((ts > ref - w - w) & (ts <= ref - w)).alias("prior"),
-    ).filter(F.col("recent") | F.col("prior"))
-    counts = windowed.groupBy("topic").agg(
-        F.count_distinct(F.when(F.col("recent"), F.col("doc_id"))).alias("recent_docs"),
-        F.count_distinct(F.when(F.col("prior"), F.col("doc_id"))).alias("prior_docs"),
-    )
-    topics = _topics_frame(docs.sparkSession, taxonomy)
-    out = topics.join(counts, "topic", "left").select(
-        "topic", "topic_order",
-        F.coalesce("recent_docs", F.lit(0)).cast("long").alias("recent_docs"),
-        F.coalesce("prior_docs", F.lit(0)).cast("long").alias("prior_docs"),
-    )
+    recent = (ts > ref - w) & (ts <= ref)
+    prior = (ts > ref - w - w) & (ts <= ref - w)
+    dated = docs.filter(ts.isNotNull())
+    flagged = add_topic_flags(add_analysis_text(dated.select("doc_id", "published_at", "title", "body_text",
+                                                               "source")), taxonomy)
+    windowed = flagged.filter(recent | prior).select("doc_id", recent.alias("recent"), prior.alias("prior"),
+                                                     *[flag_name(t) for t in taxonomy])
+    aggs = []
+    for i, t in enumerate(taxonomy):
+        f = F.col(flag_name(t))
+        aggs.append(F.count_distinct(F.when(f & F.col("recent"), F.col("doc_id"))).alias(f"r{i}"))
+        aggs.append(F.count_distinct(F.when(f & F.col("prior"), F.col("doc_id"))).alias(f"p{i}"))
+    totals = windowed.agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(t).alias("topic"), F.col(f"r{i}").alias("recent_docs"), F.col(f"p{i}").alias("prior_docs"))
+        for i, t in enumerate(taxonomy)])).alias("x")
+    out = totals.select(rows).select("x.topic", "x.recent_docs", "x.prior_docs")
     growth = F.when(F.col("prior_docs") == 0, F.lit(None).cast("double")).otherwise(
         (F.col("recent_docs") - F.col("prior_docs")).cast("double") / F.col("prior_docs"))
-    return out.withColumn("growth", growth).orderBy("topic_order").drop("topic_order")
+    return out.withColumn("growth", growth)

@@ -43,3 +43,19 @@ def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    Per-row work such as feed parsing and topic regexes is CPU-bound and runs
+    one task per input split, so a small table stored as one row group would
+    run on one core. Such an input is round-robined over `min_partitions`
+    (default: the session's default parallelism). An input with at least that
+    many splits, which is any large table, passes unchanged and is never
+    shuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
