@@ -60,8 +60,9 @@ def _repos(spark, base_dir):
 
 
 def _pages(spark, base_dir):
-    """Landed pages; parsing is CPU-bound per payload, so a small input is spread over the cores."""
-    return spread_small_input(read_table(spark, base_dir, "feed_pages"))
+    """Landed pages. Every job deduplicates them by payload_id first, and that
+    shuffle already spreads the payloads over the cores for parsing."""
+    return read_table(spark, base_dir, "feed_pages")
 
 
 # ---------------------------------------------------------------- documents
