@@ -133,6 +133,7 @@ def drop_empty_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conformed rows per source and in total, before and after cleaning."""
     return counts.cleaning_report(_papers(spark, base_dir), _repos(spark, base_dir))
 
 
