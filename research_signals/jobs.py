@@ -299,6 +299,16 @@ def research_brief(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.research_brief(_docs_for_tagging(spark, base_dir))
 
 
+def topic_share_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per publication month and topic: tagged documents, all documents and the share."""
+    return insights.topic_share_monthly(_docs_for_tagging(spark, base_dir))
+
+
+def author_topic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author and topic: distinct papers with the topic and their share of the author's papers."""
+    return insights.author_topic_profile(spread_small_input(_papers(spark, base_dir)))
+
+
 def approx_top_title_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 50 most frequent title words with their counts."""
     return sketches.approx_top_title_terms(_docs(spark, base_dir))
@@ -393,6 +403,11 @@ def trending_repos(spark: SparkSession, base_dir: str) -> DataFrame:
     return repos.trending_repos(_repos(spark, base_dir))
 
 
+def repo_language_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Star gain over the final 28 days summed per programming language."""
+    return repos.language_momentum(_repos(spark, base_dir))
+
+
 def daily_repo_stars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each repository's daily star maximum and snapshot count."""
     return repos.daily_repo_stars(_repos(spark, base_dir))

@@ -384,8 +384,51 @@ FROM doc_snapshots
 """
 DROP_EMPTY_DOCUMENTS = f"SELECT {DOC_COLS} FROM doc_snapshots WHERE coalesce(title, body_text) IS NOT NULL"
 
+_MONTH_LONG = " UNION ALL ".join(
+    f"SELECT month, doc_id, {_q(t)} AS topic, is_{t} AS flag FROM f" for t in _TOPICS)
+TOPIC_SHARE_MONTHLY = f"""
+WITH f AS (SELECT doc_id, CAST(date_trunc('month', published_at {UTC}) AS DATE) AS month, {FLAGS}
+           FROM doc_snapshots WHERE published_at IS NOT NULL),
+l AS ({_MONTH_LONG}),
+c AS (SELECT month, topic, count(DISTINCT CASE WHEN flag THEN doc_id END)::BIGINT AS n_docs,
+             count(DISTINCT doc_id)::BIGINT AS n_all_docs FROM l GROUP BY 1, 2)
+SELECT month, topic, n_docs, n_all_docs, n_docs::DOUBLE / n_all_docs AS share FROM c
+"""
+
+_PAPER_TOPICS = " UNION ALL ".join(
+    f"SELECT author, base_id, {_q(t)} AS topic FROM a WHERE is_{t}" for t in _TOPICS)
+AUTHOR_TOPIC_PROFILE = f"""
+WITH {_KEYED}, t AS (SELECT base_id, authors, {FLAGS}
+                     FROM (SELECT base_id, authors, title, abstract AS body_text, source FROM k)),
+{_authors('t')},
+tot AS (SELECT author, count(DISTINCT base_id) AS n_total FROM a GROUP BY author),
+p AS (SELECT author, topic, count(DISTINCT base_id)::BIGINT AS n_papers FROM ({_PAPER_TOPICS}) GROUP BY 1, 2)
+SELECT p.author, topic, n_papers, n_papers::DOUBLE / n_total AS share FROM p JOIN tot USING (author)
+"""
+
+REPO_LANGUAGE_MOMENTUM = """
+WITH ref AS (SELECT max(ingested_at) AS ref FROM repo_records),
+r AS (SELECT * FROM repo_records WHERE id <> '' AND stargazers_count IS NOT NULL),
+n AS (SELECT id, max(ingested_at) AS t_now FROM r GROUP BY id),
+ns AS (SELECT n.id, t_now, max(stargazers_count) AS s_now FROM n JOIN r ON r.id = n.id AND r.ingested_at = t_now
+       GROUP BY n.id, t_now),
+nn AS (SELECT ns.id, t_now, s_now, max(full_name) AS name_now FROM ns JOIN r ON r.id = ns.id
+       AND r.ingested_at = t_now AND r.stargazers_count = s_now GROUP BY ns.id, t_now, s_now),
+nl AS (SELECT nn.id, s_now, max(language) AS language FROM nn JOIN r ON r.id = nn.id AND r.ingested_at = t_now
+       AND r.stargazers_count = s_now AND r.full_name IS NOT DISTINCT FROM name_now GROUP BY nn.id, s_now),
+t AS (SELECT id, max(ingested_at) AS t_then FROM r, ref WHERE ingested_at <= ref - INTERVAL 28 DAY GROUP BY id),
+ts AS (SELECT t.id, max(stargazers_count) AS s_then FROM t JOIN r ON r.id = t.id AND r.ingested_at = t_then
+       GROUP BY t.id)
+SELECT language, count(*)::BIGINT AS n_repos, sum(s_now - s_then)::BIGINT AS star_gain,
+       avg(s_now - s_then) AS avg_gain
+FROM nl JOIN ts USING (id) GROUP BY language
+"""
+
 # Query name -> SQL, for every job whose result the SQL above states exactly.
 BY_JOB = {
+    "topic_share_monthly": TOPIC_SHARE_MONTHLY,
+    "author_topic_profile": AUTHOR_TOPIC_PROFILE,
+    "repo_language_momentum": REPO_LANGUAGE_MOMENTUM,
     "scan_parquet": SCAN_PARQUET,
     "sink_parquet": SINK_PARQUET,
     "sink_raw_snapshot": SINK_RAW_SNAPSHOT,

@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from research_signals import presets
-from research_signals.operators.topics import flag_name, tag_documents, topic_momentum
+from research_signals.functions.timestamps import utc_month
+from research_signals.operators.authors import clean_authors
+from research_signals.operators.papers import with_paper_keys
+from research_signals.operators.topics import (
+    all_topics_long,
+    add_analysis_text,
+    add_topic_flags,
+    add_topic_tags,
+    flag_name,
+    tag_documents,
+    topic_momentum,
+)
 
 # Terms shorter than this are mostly function words and carry no trend signal.
 MIN_TERM_LENGTH = 4
@@ -103,3 +114,34 @@ def research_brief(docs: DataFrame, window_days: int = presets.MOMENTUM_WINDOW_D
         F.array_join(F.coalesce("cited_doc_ids", F.array().cast("array<string>")), ", "))
     return out.select("topic", "recent_docs", "prior_docs", "growth", "leading_terms", "cited_doc_ids",
                       brief.alias("brief"))
+
+
+def topic_share_monthly(docs: DataFrame, taxonomy: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per publication month and topic: distinct documents carrying the topic,
+    distinct documents of the month, and the share, to show when a topic took
+    off. Months with documents appear for every topic, zeros included."""
+    taxonomy = taxonomy or presets.TOPIC_KEYWORDS
+    dated = docs.filter(F.col("published_at").isNotNull()).withColumn(
+        "month", utc_month(F.col("published_at")))
+    long = all_topics_long(dated, ["month", "doc_id"], taxonomy)
+    out = long.groupBy("month", "topic").agg(
+        F.count_distinct(F.when(F.col("flag"), F.col("doc_id"))).alias("n_docs"),
+        F.count_distinct("doc_id").alias("n_all_docs"))
+    return out.withColumn("share", F.col("n_docs").cast("double") / F.col("n_all_docs"))
+
+
+def author_topic_profile(papers: DataFrame, taxonomy: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per author and topic: distinct papers (base ids) of the author carrying
+    the topic and their share of the author's distinct papers, to find
+    specialists. Topics are tagged from each paper row's title, abstract and
+    source; only pairs with at least one paper appear."""
+    taxonomy = taxonomy or presets.TOPIC_KEYWORDS
+    keyed = with_paper_keys(papers).select(
+        "base_id", "authors", "title", F.col("abstract").alias("body_text"), "source")
+    tagged = add_topic_tags(add_topic_flags(add_analysis_text(keyed), taxonomy), taxonomy)
+    rows = tagged.select("base_id", "topic_tags", F.explode(clean_authors()).alias("author"))
+    totals = rows.groupBy("author").agg(F.count_distinct("base_id").alias("n_total"))
+    per_topic = rows.select("author", "base_id", F.explode("topic_tags").alias("topic")).groupBy(
+        "author", "topic").agg(F.count_distinct("base_id").alias("n_papers"))
+    return per_topic.join(totals, "author").select(
+        "author", "topic", "n_papers", (F.col("n_papers").cast("double") / F.col("n_total")).alias("share"))

@@ -61,28 +61,45 @@ def repo_star_momentum(repos: DataFrame) -> DataFrame:
         (F.col("last.s") - F.col("first.s")).alias("star_gain"), "n_snapshots")
 
 
-def trending_repos(repos: DataFrame, n: int = presets.TRENDING_REPOS_N,
-                   window_days: int = presets.TRENDING_WINDOW_DAYS) -> DataFrame:
-    """The n repositories with the largest star gain over the final window.
+def star_gains(repos: DataFrame, window_days: int = presets.TRENDING_WINDOW_DAYS) -> DataFrame:
+    """Per repository: star gain over the final window of the table.
 
     ref is the latest ingested_at of the table (a scalar subquery). now_stars is
     the highest count at a repository's latest snapshot time; then_stars the
     highest at its latest snapshot time not after ref - window. Repositories
-    without such a snapshot are left out.
+    without such a snapshot are left out. full_name and language come from a
+    row at the latest snapshot time.
     """
     ref = repos.agg(F.max("ingested_at")).scalar()
     cutoff = ref - F.expr(f"INTERVAL {int(window_days)} DAYS")
     rows = _with_id(repos).filter(F.col("stargazers_count").isNotNull())
     t = F.unix_micros("ingested_at")
+    now = F.struct(t.alias("t"), F.col("stargazers_count").alias("s"), F.col("full_name").alias("name"),
+                   F.col("language").alias("language"))
     agg = rows.groupBy("id").agg(
-        F.max(F.struct(t.alias("t"), F.col("stargazers_count").alias("s"), F.col("full_name").alias("name"))).alias("now"),
+        F.max(now).alias("now"),
         F.max(F.when(F.col("ingested_at") <= cutoff,
                      F.struct(t.alias("t"), F.col("stargazers_count").alias("s")))).alias("then"),
     ).filter(F.col("then").isNotNull())
-    gains = agg.select("id", F.col("now.name").alias("full_name"),
-                       (F.col("now.s") - F.col("then.s")).alias("star_gain"), F.col("now.s").alias("now_stars"))
+    return agg.select("id", F.col("now.name").alias("full_name"), F.col("now.language").alias("language"),
+                      (F.col("now.s") - F.col("then.s")).alias("star_gain"), F.col("now.s").alias("now_stars"))
+
+
+def trending_repos(repos: DataFrame, n: int = presets.TRENDING_REPOS_N,
+                   window_days: int = presets.TRENDING_WINDOW_DAYS) -> DataFrame:
+    """The n repositories with the largest star gain over the final window;
+    ties by id."""
     order = [F.col("star_gain").desc(), F.col("id").asc()]
-    return ranked_top(gains, order, n).select("rank", "id", "full_name", "star_gain", "now_stars")
+    return ranked_top(star_gains(repos, window_days), order, n).select(
+        "rank", "id", "full_name", "star_gain", "now_stars")
+
+
+def language_momentum(repos: DataFrame, window_days: int = presets.MOMENTUM_WINDOW_DAYS) -> DataFrame:
+    """Star gain over the final window summed per programming language (the
+    language of each repository's latest snapshot; NULL and '' are groups)."""
+    return star_gains(repos, window_days).groupBy("language").agg(
+        F.count(F.lit(1)).alias("n_repos"), F.sum("star_gain").alias("star_gain"),
+        F.avg("star_gain").alias("avg_gain"))
 
 
 def daily_repo_stars(repos: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def topic_long(docs: DataFrame, keep: list[str], taxonomy: dict[str, list[str]]
     return tagged.select(*keep, F.explode("topic_tags").alias("topic"))
 
 
-def _all_topics_long(docs: DataFrame, keep: list[str], taxonomy: dict[str, list[str]]) -> DataFrame:
+def all_topics_long(docs: DataFrame, keep: list[str], taxonomy: dict[str, list[str]]) -> DataFrame:
     """One row per (document row, topic) for every topic, with the flag value."""
     needed = list(dict.fromkeys([*keep, "title", "body_text", "source"]))
     flagged = add_topic_flags(add_analysis_text(docs.select(*needed)), taxonomy)
@@ -77,7 +77,7 @@ def topic_counts_by_source(docs: DataFrame, taxonomy: dict[str, list[str]] | Non
     topic.
     """
     taxonomy = taxonomy or presets.TOPIC_KEYWORDS
-    long = _all_topics_long(docs, ["source", "doc_id"], taxonomy)
+    long = all_topics_long(docs, ["source", "doc_id"], taxonomy)
     return long.groupBy("source", "topic").agg(
         F.count_if("flag").alias("n_rows"),
         F.count_distinct(F.when(F.col("flag"), F.col("doc_id"))).alias("n_docs"))
