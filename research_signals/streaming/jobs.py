@@ -39,9 +39,9 @@ def _run(stream_df: DataFrame, checkpoint: str, process, output_mode: str = "upd
     return query
 
 
-def _upserting(sink: str, keys: list[str]):
+def _upserting(sink: str, keys: list[str], partition=None):
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, batch_id, sink, keys)
+        upsert_by_key(batch, batch_id, sink, keys, partition)
     return process
 
 
@@ -52,7 +52,8 @@ def daily_repo_stars(spark: SparkSession, source: str, sink: str, checkpoint: st
     rows = read_stream(spark, source, schemas.RAW_REPOS, max_files_per_trigger)
     agg = rows.filter(F.col("id") != "").groupBy("id", utc_date(F.col("ingested_at")).alias("day")).agg(
         F.max("stargazers_count").alias("max_stars"), F.count(F.lit(1)).alias("n_snapshots"))
-    _run(agg, checkpoint, _upserting(sink, ["id", "day"]), trigger=trigger)
+    # Partitioned by day: a micro-batch rewrites only the days it brings snapshots for.
+    _run(agg, checkpoint, _upserting(sink, ["id", "day"], F.col("day")), trigger=trigger)
     return read_keyed(spark, sink, ["id", "day", "max_stars", "n_snapshots"])
 
 
@@ -80,7 +81,9 @@ def topic_counts_hourly(spark: SparkSession, source: str, sink: str, checkpoint:
     long = topic_long(docs, ["ingested_at"])
     agg = long.groupBy(utc_hour(F.col("ingested_at")).alias("window_start"), "topic").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    _run(agg, checkpoint, _upserting(sink, ["window_start", "topic"]), trigger=trigger)
+    # Partitioned by UTC day of the hour: a micro-batch rewrites only the days it touches.
+    _run(agg, checkpoint, _upserting(sink, ["window_start", "topic"], utc_date(F.col("window_start"))),
+         trigger=trigger)
     return read_keyed(spark, sink, ["window_start", "topic", "n_rows"])
 
 
