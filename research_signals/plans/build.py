@@ -14,6 +14,7 @@ from research_signals import presets
 from research_signals.operators import counts, documents, keywords, topics
 from research_signals.plans import ingest
 from research_signals.schemas import DOCUMENT_COLUMNS
+from research_signals.tables import clustered_by
 
 
 @dataclass
@@ -152,6 +153,6 @@ def upsert_documents(spark: SparkSession, table_path: str, new_rows: DataFrame)
         merged = spark.read.parquet(staged)
     else:
         merged = latest_per_doc(incoming.drop("bucket")).withColumn("bucket", _bucket())
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_by(merged, ["bucket"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table_path))
     return spark.read.parquet(table_path).select("doc_id", *[c for c in DOCUMENT_COLUMNS if c != "doc_id"])

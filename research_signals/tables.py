@@ -59,3 +59,15 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def clustered_by(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    Without it every task writes one file into every partition folder it
+    holds rows for (tasks x folders small files). The REBALANCE hint shuffles
+    by the partition columns and lets adaptive execution split an oversized
+    partition (a hot day or bucket) into advisory-size pieces and merge small
+    ones, so each folder gets a few files of sensible size.
+    """
+    return df.hint("rebalance", *partition_cols)
