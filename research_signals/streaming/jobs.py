@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from research_signals import presets, schemas
 from research_signals.functions.text import searchable_text, contains_any
-from research_signals.functions.timestamps import utc_date, utc_hour
+from research_signals.functions.timestamps import utc_date, utc_hour, utc_month
 from research_signals.operators.topics import topic_long
 from research_signals.plans.ingest import raw_papers, raw_repos
 from research_signals.sources import feeds
@@ -52,8 +52,8 @@ def daily_repo_stars(spark: SparkSession, source: str, sink: str, checkpoint: st
     rows = read_stream(spark, source, schemas.RAW_REPOS, max_files_per_trigger)
     agg = rows.filter(F.col("id") != "").groupBy("id", utc_date(F.col("ingested_at")).alias("day")).agg(
         F.max("stargazers_count").alias("max_stars"), F.count(F.lit(1)).alias("n_snapshots"))
-    # Partitioned by day: a micro-batch rewrites only the days it brings snapshots for.
-    _run(agg, checkpoint, _upserting(sink, ["id", "day"], F.col("day")), trigger=trigger)
+    # Partitioned by month: a micro-batch rewrites only the months it brings snapshots for.
+    _run(agg, checkpoint, _upserting(sink, ["id", "day"], F.trunc(F.col("day"), "month")), trigger=trigger)
     return read_keyed(spark, sink, ["id", "day", "max_stars", "n_snapshots"])
 
 
@@ -81,8 +81,8 @@ def topic_counts_hourly(spark: SparkSession, source: str, sink: str, checkpoint:
     long = topic_long(docs, ["ingested_at"])
     agg = long.groupBy(utc_hour(F.col("ingested_at")).alias("window_start"), "topic").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    # Partitioned by UTC day of the hour: a micro-batch rewrites only the days it touches.
-    _run(agg, checkpoint, _upserting(sink, ["window_start", "topic"], utc_date(F.col("window_start"))),
+    # Partitioned by UTC month of the hour: a micro-batch rewrites only the months it touches.
+    _run(agg, checkpoint, _upserting(sink, ["window_start", "topic"], utc_month(F.col("window_start"))),
          trigger=trigger)
     return read_keyed(spark, sink, ["window_start", "topic", "n_rows"])
 
