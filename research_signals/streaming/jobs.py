@@ -91,19 +91,35 @@ def focus_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """One alert per doc_id the first time it matches the focus keywords.
 
-    The alert table is keyed by doc_id, so a document that matches again, or a
-    batch replayed after a restart, never adds a second alert; first_at is the
-    earliest ingestion time among the document's matching rows.
+    Two streams over the same matching rows, each with its own checkpoint:
+    - the alert log at `<sink>_alerts`: streaming deduplication on doc_id keeps
+      the set of alerted ids as state, so each document is appended exactly
+      once, in arrival order, across restarts;
+    - the alert table at `sink`, keyed by doc_id: first_at is the earliest
+      ingestion time among the document's matching rows, corrected in place if
+      an earlier row arrives late.
+    Returns the alert table.
     """
     docs = read_stream(spark, source, schemas.DOCUMENTS, max_files_per_trigger)
     kept = docs.filter(contains_any(searchable_text(), presets.FOCUS_KEYWORDS))
+    alerts = kept.dropDuplicates(["doc_id"]).select("doc_id", "source", F.col("ingested_at").alias("seen_at"))
+    log = (alerts.writeStream.outputMode("append").format("parquet").option("path", f"{sink}_alerts")
+           .option("checkpointLocation", f"{checkpoint}/alerts").trigger(**(trigger or {"availableNow": True})))
+    log_query = log.start()
     first = F.min(F.struct(F.col("ingested_at").alias("t"), F.col("source").alias("s")))
     agg = kept.groupBy("doc_id").agg(first.alias("f")).select(
         "doc_id", F.col("f.s").alias("source"), F.col("f.t").alias("first_at"))
-    _run(agg, checkpoint, _upserting(sink, ["doc_id"]), trigger=trigger)
+    _run(agg, f"{checkpoint}/table", _upserting(sink, ["doc_id"]), trigger=trigger)
+    if (trigger or {"availableNow": True}).get("availableNow"):
+        log_query.awaitTermination()
     return read_keyed(spark, sink, ["doc_id", "source", "first_at"])
 
 
+def read_alert_log(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts raised by `focus_alerts`, one row per alerted document."""
+    return spark.read.parquet(f"{sink}_alerts").select("doc_id", "source", "seen_at")
+
+
 def dedupe_payloads(spark: SparkSession, source: str, sink: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Pass each landed payload downstream once, however far apart its copies

@@ -102,6 +102,21 @@ def test_focus_alerts_stream(spark, request, where):
     assert out.count() == len(first)
 
 
+def test_focus_alert_log_raises_each_alert_once(spark, odd_dir):
+    work, pieces, landing = _staged(odd_dir, "doc_snapshots")
+    _land(pieces[:3], landing)
+    streams.focus_alerts(spark, landing, f"{work}/out", f"{work}/ck", 1)
+    first_log = {r.doc_id for r in streams.read_alert_log(spark, f"{work}/out").collect()}
+    _land(pieces[3:], landing)
+    streams.focus_alerts(spark, landing, f"{work}/out", f"{work}/ck", 2)
+    log = streams.read_alert_log(spark, f"{work}/out").collect()
+    ids = [r.doc_id for r in log]
+    assert len(ids) == len(set(ids))
+    assert first_log <= set(ids)
+    table = {r.doc_id for r in streams.read_keyed(spark, f"{work}/out", ["doc_id"]).collect()}
+    assert set(ids) == table
+
+
 @pytest.mark.parametrize("where", ["sf001", "odd_dir"])
 def test_dedupe_and_ingest_streams(spark, request, where):
     base = request.getfixturevalue(where)
