@@ -3,7 +3,8 @@
 Each constant computes, over the tables registered as views under their own
 names (feed_pages, paper_records, repo_records, doc_snapshots), what the job of
 the same name returns. They are independent statements of the same rules and
-are used to check the Spark jobs. Calendar values are taken in UTC.
+are used to check the Spark jobs. Calendar values are taken in UTC, and
+windows are whole hours, so the session time zone never changes a result.
 """
 
 from __future__ import annotations
@@ -192,8 +193,8 @@ TOPIC_MOMENTUM = f"""
 WITH {_F}, l AS ({_LONG}), r AS (SELECT max(published_at) AS ref FROM doc_snapshots),
 c AS (
   SELECT topic,
-    count(DISTINCT CASE WHEN published_at > ref - INTERVAL 28 DAY AND published_at <= ref THEN doc_id END) AS rc,
-    count(DISTINCT CASE WHEN published_at > ref - INTERVAL 56 DAY AND published_at <= ref - INTERVAL 28 DAY
+    count(DISTINCT CASE WHEN published_at > ref - INTERVAL 672 HOUR AND published_at <= ref THEN doc_id END) AS rc,
+    count(DISTINCT CASE WHEN published_at > ref - INTERVAL 1344 HOUR AND published_at <= ref - INTERVAL 672 HOUR
                         THEN doc_id END) AS pc
   FROM l, r GROUP BY topic)
 SELECT t.topic, coalesce(rc, 0)::BIGINT AS recent_docs, coalesce(pc, 0)::BIGINT AS prior_docs,
@@ -319,7 +320,7 @@ TRENDING_REPOS = """
 WITH ref AS (SELECT max(ingested_at) AS ref FROM repo_records),
 r AS (SELECT * FROM repo_records WHERE id <> '' AND stargazers_count IS NOT NULL),
 n AS (SELECT id, max(ingested_at) AS t_now FROM r GROUP BY id),
-t AS (SELECT id, max(ingested_at) AS t_then FROM r, ref WHERE ingested_at <= ref - INTERVAL 7 DAY GROUP BY id),
+t AS (SELECT id, max(ingested_at) AS t_then FROM r, ref WHERE ingested_at <= ref - INTERVAL 168 HOUR GROUP BY id),
 g AS (
   SELECT n.id,
     (SELECT max(stargazers_count) FROM r WHERE r.id = n.id AND r.ingested_at = t_now) AS now_stars,
@@ -416,7 +417,7 @@ nn AS (SELECT ns.id, t_now, s_now, max(full_name) AS name_now FROM ns JOIN r ON
        AND r.ingested_at = t_now AND r.stargazers_count = s_now GROUP BY ns.id, t_now, s_now),
 nl AS (SELECT nn.id, s_now, max(language) AS language FROM nn JOIN r ON r.id = nn.id AND r.ingested_at = t_now
        AND r.stargazers_count = s_now AND r.full_name IS NOT DISTINCT FROM name_now GROUP BY nn.id, s_now),
-t AS (SELECT id, max(ingested_at) AS t_then FROM r, ref WHERE ingested_at <= ref - INTERVAL 28 DAY GROUP BY id),
+t AS (SELECT id, max(ingested_at) AS t_then FROM r, ref WHERE ingested_at <= ref - INTERVAL 672 HOUR GROUP BY id),
 ts AS (SELECT t.id, max(stargazers_count) AS s_then FROM t JOIN r ON r.id = t.id AND r.ingested_at = t_then
        GROUP BY t.id)
 SELECT language, count(*)::BIGINT AS n_repos, sum(s_now - s_then)::BIGINT AS star_gain,
