@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from research_signals import presets
 from research_signals.functions.timestamps import utc_month
+from research_signals.workspace import shared_dir
 from research_signals.operators.authors import clean_authors
 from research_signals.operators.papers import with_paper_keys
 from research_signals.operators.topics import (
@@ -84,7 +85,11 @@ def research_brief(docs: DataFrame, window_days: int = presets.MOMENTUM_WINDOW_D
     momentum = topic_momentum(docs, window_days, taxonomy)
     ref = docs.agg(F.max("published_at")).scalar()
     recent, _ = _window_flags(F.col("published_at"), ref, window_days)
+    # The recent, tagged documents feed six small top-k jobs; they are computed
+    # once and kept in the checkpoint folder (a reliable lineage cut).
+    shared_dir(docs.sparkSession)
     tagged = tag_documents(docs.filter(recent).select("doc_id", "title", "body_text", "source", "published_at"))
+    tagged = tagged.select("doc_id", "title", "published_at", *[flag_name(t) for t in taxonomy]).checkpoint()
     words = F.split(F.lower(F.col("title")), r"[^\p{L}\p{Nd}]+")
     parts = []
     for t in taxonomy:
