@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit -m research_signals <job> <tables_folder> [--out PATH] [--show N]
+    spark-submit --py-files research_signals.zip research_signals/__main__.py <job> <tables_folder> ...
     python -m research_signals <job> <tables_folder> [--out PATH] [--show N]
 
 Without --out the first rows are shown; with --out the result is written as a
