@@ -22,8 +22,9 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_authors(papers: DataFrame) -> DataFrame:
-    """Estimated distinct authors per non-empty category."""
-    rows = papers.select(F.explode(clean_authors()).alias("author"), "categories")
+    """Estimated distinct authors per non-empty category; a category whose rows
+    name no author gets 0."""
+    rows = papers.select(F.explode_outer(clean_authors()).alias("author"), "categories")
     cats = rows.select("author", F.explode(F.array_distinct("categories")).alias("category")).filter(
         F.col("category").isNotNull() & (F.col("category") != ""))
     return cats.groupBy("category").agg(

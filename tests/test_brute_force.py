@@ -172,7 +172,7 @@ def test_sketches_within_bounds(spark, request, where):
             if c:
                 exact[c].update(_authors(r))
     got = {r.category: r.approx_authors for r in jobs.approx_distinct_authors(spark, base).collect()}
-    assert set(got) == {c for c in exact if exact[c]} or set(got) == set(exact)
+    assert set(got) == set(exact)
     for c, est in got.items():
         assert abs(est - len(exact[c])) <= 0.05 * len(exact[c])
 
