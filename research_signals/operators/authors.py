@@ -47,14 +47,21 @@ def coauthor_pairs(papers: DataFrame, min_papers: int = 2) -> DataFrame:
     `min_papers` shared papers.
 
     Rows are first reduced to distinct (paper, author list), so a paper that
-    recurs in many runs yields its pairs once. Pairs are generated from each
-    row's own author list (the pair is the result being counted); there is no
-    join between rows.
+    recurs in many runs yields its pairs once. An author on fewer than
+    `min_papers` distinct papers cannot be in any kept pair, so such authors
+    are removed from the lists before pairs are formed (an exact pruning: the
+    result is unchanged, the pair volume shrinks). Pairs come from each
+    paper's own author list; there is no join between papers.
     """
     lists = with_paper_keys(papers).select("base_id", F.array_sort(clean_authors()).alias("a"))
     lists = lists.filter(F.size("a") >= 2).dropDuplicates(["base_id", "a"])
-    pairs = lists.select("base_id", F.explode(F.flatten(F.transform(
-        "a", lambda x, i: F.transform(F.slice("a", i + 2, F.size("a")),
+    member = lists.select("base_id", "a", F.explode("a").alias("author"))
+    prolific = member.select("author", "base_id").distinct().groupBy("author").agg(
+        F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_papers).select("author")
+    kept = member.join(prolific, "author", "left_semi").groupBy("base_id", "a").agg(
+        F.array_sort(F.collect_list("author")).alias("k")).filter(F.size("k") >= 2)
+    pairs = kept.select("base_id", F.explode(F.flatten(F.transform(
+        "k", lambda x, i: F.transform(F.slice("k", i + 2, F.size("k")),
                                       lambda y: F.struct(x.alias("author_a"), y.alias("author_b")))
     ))).alias("p"))
     per_pair = pairs.select("p.author_a", "p.author_b", "base_id").distinct()
