@@ -23,7 +23,7 @@ from research_signals import presets, schemas
 from research_signals.functions.text import searchable_text, contains_any
 from research_signals.functions.timestamps import utc_date, utc_hour, utc_month
 from research_signals.operators.topics import topic_long
-from research_signals.plans.ingest import raw_papers, raw_repos
+from research_signals.plans.ingest import papers_from_parsed, repos_from_parsed
 from research_signals.sources import feeds
 from research_signals.streaming.sinks import read_keyed, read_stream, upsert_by_key
 
@@ -150,13 +150,18 @@ def ingest_payloads(spark: SparkSession, source: str, root: str, checkpoint: str
     once = pages.dropDuplicates(["payload_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         part = f"batch={batch_id}"
-        (feeds.payload_outcomes(batch).select("source", "payload_id", "status", "n_records")
-         .write.mode("overwrite").parquet(f"{root}/payload_outcomes/{part}"))
-        raw_papers(batch).write.mode("overwrite").parquet(f"{root}/raw/arxiv/{part}")
-        raw_repos(batch).write.mode("overwrite").parquet(f"{root}/raw/github/{part}")
-        batch.unpersist()
+        keep = ("source", "payload_id", "fetched_at", "fetch_date")
+        dated = batch.withColumn("fetch_date", utc_date(F.col("fetched_at")))
+        # Each payload is parsed once; outcomes and both record tables come from it.
+        parsed = feeds.with_parsed(dated, keep).persist()
+        try:
+            (feeds.outcomes_from_parsed(parsed, keep).select("source", "payload_id", "status", "n_records")
+             .write.mode("overwrite").parquet(f"{root}/payload_outcomes/{part}"))
+            papers_from_parsed(parsed).write.mode("overwrite").parquet(f"{root}/raw/arxiv/{part}")
+            repos_from_parsed(parsed).write.mode("overwrite").parquet(f"{root}/raw/github/{part}")
+        finally:
+            parsed.unpersist()
 
     _run(once, checkpoint, process, output_mode="append", trigger=trigger)
     return spark.read.parquet(f"{root}/payload_outcomes").select("source", "payload_id", "status", "n_records")
