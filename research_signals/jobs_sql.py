@@ -320,15 +320,16 @@ TRENDING_REPOS = """
 WITH ref AS (SELECT max(ingested_at) AS ref FROM repo_records),
 r AS (SELECT * FROM repo_records WHERE id <> '' AND stargazers_count IS NOT NULL),
 n AS (SELECT id, max(ingested_at) AS t_now FROM r GROUP BY id),
+ns AS (SELECT n.id, t_now, max(stargazers_count) AS s_now FROM n JOIN r ON r.id = n.id AND r.ingested_at = t_now
+       GROUP BY n.id, t_now),
+nn AS (SELECT ns.id, s_now, max(full_name) AS full_name FROM ns JOIN r ON r.id = ns.id
+       AND r.ingested_at = t_now AND r.stargazers_count = s_now GROUP BY ns.id, s_now),
 t AS (SELECT id, max(ingested_at) AS t_then FROM r, ref WHERE ingested_at <= ref - INTERVAL 168 HOUR GROUP BY id),
-g AS (
-  SELECT n.id,
-    (SELECT max(stargazers_count) FROM r WHERE r.id = n.id AND r.ingested_at = t_now) AS now_stars,
-    (SELECT max(stargazers_count) FROM r WHERE r.id = n.id AND r.ingested_at = t_then) AS then_stars
-  FROM n JOIN t USING (id))
-SELECT CAST(row_number() OVER (ORDER BY now_stars - then_stars DESC, id) AS INTEGER) AS rank, id,
-       now_stars - then_stars AS star_gain, now_stars
-FROM g ORDER BY star_gain DESC, id LIMIT 20
+ts AS (SELECT t.id, max(stargazers_count) AS s_then FROM t JOIN r ON r.id = t.id AND r.ingested_at = t_then
+       GROUP BY t.id)
+SELECT CAST(row_number() OVER (ORDER BY s_now - s_then DESC, id) AS INTEGER) AS rank, id, full_name,
+       s_now - s_then AS star_gain, s_now AS now_stars
+FROM nn JOIN ts USING (id) ORDER BY star_gain DESC, id LIMIT 20
 """
 
 DUPLICATE_ROW_REPORT = " UNION ALL ".join(
@@ -425,11 +426,62 @@ SELECT language, count(*)::BIGINT AS n_repos, sum(s_now - s_then)::BIGINT AS sta
 FROM nl JOIN ts USING (id) GROUP BY language
 """
 
+NEWEST_PAPERS = """
+WITH p AS (SELECT id, max(published_ts) AS published_ts FROM paper_records WHERE id <> '' GROUP BY id),
+t AS (
+  SELECT id, title FROM (
+    SELECT id, title, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC NULLS LAST,
+                                         title DESC NULLS LAST) AS rn
+    FROM paper_records WHERE id <> '') WHERE rn = 1)
+SELECT CAST(row_number() OVER (ORDER BY published_ts DESC NULLS LAST, id) AS INTEGER) AS rank, id, title,
+       published_ts
+FROM p JOIN t USING (id) ORDER BY published_ts DESC NULLS LAST, id LIMIT 25
+"""
+
+RECENTLY_UPDATED_REPOS = """
+WITH p AS (SELECT id, max(updated_at_ts) AS updated_at_ts FROM repo_records WHERE id <> '' GROUP BY id),
+t AS (
+  SELECT id, full_name FROM (
+    SELECT id, full_name, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC NULLS LAST,
+                                             full_name DESC NULLS LAST) AS rn
+    FROM repo_records WHERE id <> '') WHERE rn = 1)
+SELECT CAST(row_number() OVER (ORDER BY updated_at_ts DESC NULLS LAST, id) AS INTEGER) AS rank, id, full_name,
+       updated_at_ts
+FROM p JOIN t USING (id) ORDER BY updated_at_ts DESC NULLS LAST, id LIMIT 30
+"""
+
+REPO_LATEST_SNAPSHOT = """
+SELECT id, full_name, stargazers_count, forks_count, open_issues_count, language, ingested_at, n_snapshots
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS n_snapshots,
+         row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC NULLS LAST, stargazers_count DESC NULLS LAST,
+                            full_name DESC NULLS LAST, forks_count DESC NULLS LAST,
+                            open_issues_count DESC NULLS LAST, language DESC NULLS LAST) AS rn
+  FROM repo_records WHERE id <> '')
+WHERE rn = 1
+"""
+
+PAPER_LATEST_VERSION = f"""
+WITH {_KEYED}
+SELECT base_id, version, id, title, ingested_at, n_versions FROM (
+  SELECT base_id, version, id, title, ingested_at,
+         count(DISTINCT version) OVER (PARTITION BY base_id) AS n_versions,
+         row_number() OVER (PARTITION BY base_id ORDER BY version DESC, ingested_at DESC NULLS LAST,
+                            id DESC NULLS LAST, title DESC NULLS LAST) AS rn
+  FROM k)
+WHERE rn = 1
+"""
+
 # Query name -> SQL, for every job whose result the SQL above states exactly.
 BY_JOB = {
     "topic_share_monthly": TOPIC_SHARE_MONTHLY,
     "author_topic_profile": AUTHOR_TOPIC_PROFILE,
     "repo_language_momentum": REPO_LANGUAGE_MOMENTUM,
+    "trending_repos": TRENDING_REPOS,
+    "newest_papers": NEWEST_PAPERS,
+    "recently_updated_repos": RECENTLY_UPDATED_REPOS,
+    "repo_latest_snapshot": REPO_LATEST_SNAPSHOT,
+    "paper_latest_version": PAPER_LATEST_VERSION,
     "scan_parquet": SCAN_PARQUET,
     "sink_parquet": SINK_PARQUET,
     "sink_raw_snapshot": SINK_RAW_SNAPSHOT,

@@ -22,10 +22,10 @@ def _with_id(repos: DataFrame) -> DataFrame:
 
 
 def repo_latest_snapshot(repos: DataFrame) -> DataFrame:
-    """Latest ingested snapshot per id (ties: most stars), with the snapshot count."""
-    latest = F.max_by(
-        F.struct("full_name", "stargazers_count", "forks_count", "open_issues_count", "language", "ingested_at"),
-        F.struct("ingested_at", "stargazers_count"))
+    """Latest ingested snapshot per id (ties: most stars, then the remaining
+    columns in order, so the result is repeatable), with the snapshot count."""
+    latest = F.max(F.struct("ingested_at", "stargazers_count", "full_name", "forks_count",
+                            "open_issues_count", "language"))
     return _with_id(repos).groupBy("id").agg(
         latest.alias("s"), F.count(F.lit(1)).alias("n_snapshots")
     ).select("id", "s.full_name", "s.stargazers_count", "s.forks_count", "s.open_issues_count",
