@@ -472,12 +472,48 @@ SELECT base_id, version, id, title, ingested_at, n_versions FROM (
 WHERE rn = 1
 """
 
+ARCHIVE_PAYLOADS = f"""
+SELECT DISTINCT source, payload_id, payload, fetched_at, CAST(fetched_at {UTC} AS DATE) AS fetch_date
+FROM feed_pages
+"""
+
+STREAM_DEDUPE_PAYLOADS = "SELECT DISTINCT payload_id, source, fetched_at FROM feed_pages"
+
+STREAM_DAILY_REPO_STARS = DAILY_REPO_STARS
+
+STREAM_REPO_LATEST = """
+WITH r AS (SELECT * FROM repo_records WHERE id <> ''),
+l AS (SELECT id, max(ingested_at) AS last_at, count(*)::BIGINT AS n_snapshots FROM r GROUP BY id)
+SELECT l.id, last_at, max(r.stargazers_count) AS stars, n_snapshots
+FROM l JOIN r ON r.id = l.id AND r.ingested_at = l.last_at GROUP BY l.id, last_at, n_snapshots
+"""
+
+_HOUR_LONG = " UNION ALL ".join(f"SELECT h, {_q(t)} AS topic FROM f WHERE is_{t}" for t in _TOPICS)
+STREAM_TOPIC_COUNTS_HOURLY = f"""
+WITH f AS (SELECT timezone('UTC', date_trunc('hour', ingested_at {UTC})) AS h, {FLAGS} FROM doc_snapshots)
+SELECT h AS window_start, topic, count(*)::BIGINT AS n_rows FROM ({_HOUR_LONG}) GROUP BY 1, 2
+"""
+
+STREAM_FOCUS_ALERTS = f"""
+SELECT doc_id, source, ingested_at AS first_at FROM (
+  SELECT doc_id, source, ingested_at,
+         row_number() OVER (PARTITION BY doc_id ORDER BY ingested_at, source) AS rn
+  FROM doc_snapshots WHERE {_any_contains(SEARCHABLE, presets.FOCUS_KEYWORDS)})
+WHERE rn = 1
+"""
+
 # Query name -> SQL, for every job whose result the SQL above states exactly.
 BY_JOB = {
     "topic_share_monthly": TOPIC_SHARE_MONTHLY,
     "author_topic_profile": AUTHOR_TOPIC_PROFILE,
     "repo_language_momentum": REPO_LANGUAGE_MOMENTUM,
     "trending_repos": TRENDING_REPOS,
+    "archive_payloads": ARCHIVE_PAYLOADS,
+    "stream_dedupe_payloads": STREAM_DEDUPE_PAYLOADS,
+    "stream_daily_repo_stars": STREAM_DAILY_REPO_STARS,
+    "stream_repo_latest": STREAM_REPO_LATEST,
+    "stream_topic_counts_hourly": STREAM_TOPIC_COUNTS_HOURLY,
+    "stream_focus_alerts": STREAM_FOCUS_ALERTS,
     "newest_papers": NEWEST_PAPERS,
     "recently_updated_repos": RECENTLY_UPDATED_REPOS,
     "repo_latest_snapshot": REPO_LATEST_SNAPSHOT,
