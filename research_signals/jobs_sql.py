@@ -502,12 +502,25 @@ SELECT doc_id, source, ingested_at AS first_at FROM (
 WHERE rn = 1
 """
 
+_MERGE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "ingested_at", "source", "source_id", "title", "body_text", "authors", "tags", "url", "published_at",
+    "updated_at", "language", "stars"])
+UPSERT_DOCUMENTS = f"""
+WITH c AS (SELECT {DOC_COLS} FROM doc_snapshots UNION ALL SELECT {DOC_COLS} FROM ({BUILD_DOCUMENTS}))
+SELECT doc_id, source, source_id, title, body_text, authors, tags, url, published_at, updated_at, language,
+       stars, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY {_MERGE_ORDER}) AS rn
+      FROM c WHERE doc_id <> 'arxiv:')
+WHERE rn = 1
+"""
+
 # Query name -> SQL, for every job whose result the SQL above states exactly.
 BY_JOB = {
     "topic_share_monthly": TOPIC_SHARE_MONTHLY,
     "author_topic_profile": AUTHOR_TOPIC_PROFILE,
     "repo_language_momentum": REPO_LANGUAGE_MOMENTUM,
     "trending_repos": TRENDING_REPOS,
+    "upsert_documents": UPSERT_DOCUMENTS,
     "archive_payloads": ARCHIVE_PAYLOADS,
     "stream_dedupe_payloads": STREAM_DEDUPE_PAYLOADS,
     "stream_daily_repo_stars": STREAM_DAILY_REPO_STARS,

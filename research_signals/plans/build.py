@@ -124,10 +124,13 @@ def _bucket(col: str = "doc_id"):
 
 
 def latest_per_doc(candidates: DataFrame) -> DataFrame:
-    """One row per doc_id: a row with the latest ingested_at (any one on ties)."""
-    rest = [c for c in DOCUMENT_COLUMNS if c != "doc_id"]
-    pick = F.max_by(F.struct(*rest), F.col("ingested_at"))
-    return candidates.groupBy("doc_id").agg(pick.alias("r")).select("doc_id", *[f"r.{c}" for c in rest])
+    """One row per doc_id: a row with the latest ingested_at; among rows
+    ingested at the same time, the greatest in column order, so merging is
+    repeatable."""
+    rest = [c for c in DOCUMENT_COLUMNS if c not in ("doc_id", "ingested_at")]
+    pick = F.max(F.struct("ingested_at", *rest))
+    return candidates.groupBy("doc_id").agg(pick.alias("r")).select(
+        "doc_id", *[f"r.{c}" for c in DOCUMENT_COLUMNS if c != "doc_id"])
 
 
 def upsert_documents(spark: SparkSession, table_path: str, new_rows: DataFrame) -> DataFrame:
