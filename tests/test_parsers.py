@@ -174,3 +174,30 @@ def test_iso_timestamps(spark):
     assert got[:3] == [dt.datetime(2024, 1, 2, 8, 4, 5), dt.datetime(2024, 1, 2, 3, 4, 5),
                        dt.datetime(2024, 1, 2, 3, 4, 5, 250000)]
     assert got[3:] == [None] * 6
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd_dir"])
+def test_status_reports_match_python_parse(spark, request, where):
+    """payload_status_daily and quarantine_bad_payloads against the plain-Python statuses."""
+    import collections
+    import datetime as dt
+
+    base = request.getfixturevalue(where)
+    rows = (spark.read.parquet(f"{base}/feed_pages.parquet")
+            .select("source", "payload_id", "payload", "fetched_at").distinct().collect())
+    daily = collections.Counter()
+    records = collections.Counter()
+    bad = {}
+    for r in rows:
+        status, recs = (_py_feed if r.source == "arxiv" else _py_search)(r.payload)
+        day = r.fetched_at.astimezone(dt.timezone.utc).date() if r.fetched_at.tzinfo else r.fetched_at.date()
+        daily[(day, r.source, status)] += 1
+        records[(day, r.source, status)] += len(recs)
+        if status != "ok":
+            bad[r.payload_id] = (r.source, status, len(r.payload))
+    got = {(g.fetch_date, g.source, g.status): (g.n_payloads, g.n_records)
+           for g in jobs.payload_status_daily(spark, base).collect()}
+    assert got == {k: (daily[k], records[k]) for k in daily}
+    quarantined = {q.payload_id: (q.source, q.reason, q.payload_chars)
+                   for q in jobs.quarantine_bad_payloads(spark, base).collect()}
+    assert quarantined == bad
