@@ -169,3 +169,10 @@ def test_refresh_all_stage_counts(spark, sf001):
     assert stages["focus_subset"] <= stages["documents"] and stages["ai_subset"] <= stages["documents"]
     again = {r.stage: r.n_rows for r in build.refresh_all(pages, root, dt.datetime(2026, 1, 1)).collect()}
     assert again == stages
+    from research_signals import jobs
+    assert stages["raw_papers"] == jobs.parse_paper_feed(spark, sf001).count()
+    assert stages["raw_repos"] == jobs.parse_repo_search(spark, sf001).count()
+    docs = spark.read.parquet(f"{root}/documents")
+    assert stages["documents"] == docs.count()
+    assert stages["ai_subset"] == keywords.ai_filter(docs).count()
+    assert stages["focus_subset"] == keywords.focus_filter(docs).count()
