@@ -6,7 +6,10 @@ O(log^2 n) rounds and never materialises all pairs of a component: every
 round is two aggregations and two joins over the current edge set, whose size
 never exceeds the input edge count. The edge set is checkpointed to the
 session's checkpoint folder each round, so lineage stays one round long and a
-lost executor only recomputes the current round.
+lost executor only recomputes the current round. The per-node minimum is stored
+before it is joined to the edges: both sides of that join are then plain
+shuffles, and adaptive execution can split the edges of a node that holds a
+large share of them.
 """
 
 from __future__ import annotations
@@ -32,13 +35,13 @@ def _canonical(pairs: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     d = _directed(edges)
     m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = d.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("x"), F.col("m").alias("y"))
+    out = d.join(m.checkpoint(), "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("x"), F.col("m").alias("y"))
     return _canonical(out)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     smaller = _directed(edges).filter(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    m = smaller.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     linked = smaller.join(m, "u")
     out = linked.select(F.col("v").alias("x"), F.col("m").alias("y")).unionByName(
         m.select(F.col("u").alias("x"), F.col("m").alias("y")))
@@ -55,7 +58,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     nodes: column `node`; edges: columns `a`, `b` (undirected; loops and repeats
@@ -64,12 +67,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     shared_dir(nodes.sparkSession)  # make sure a checkpoint folder is configured
     current = _canonical(edges.select(F.col("a").alias("x"), F.col("b").alias("y"))).checkpoint()
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     all_nodes = nodes.select("node").distinct()
     return all_nodes.join(labels, "node", "left").select(
