@@ -12,10 +12,13 @@ k are common to both sets. That gives two kinds of signature:
 The boundary is the size at which a subset list costs more than the inverted lists it
 saves. Sets just above it have both kinds, so that links across it are found.
 
-Candidates are verified on whole sets. First every signature proposes links to one
-centre; the links found join most sets of a group. Only sets that are still in different
-components are then compared with each other, which loses no link that could join two
-components and doesn't compare all pairs of a large group of near copies.
+Shingles before the first common one belong to one set only, so that their number on both
+sides may not exceed the difference that a link allows. First every signature proposes
+links to one centre, the set that has it earliest; the links found join most sets of a
+group. Only sets that are still in different components are then compared with each
+other, which loses no link that could join two components and doesn't compare all pairs
+of a large group of near copies. Candidates pass a filter by counts of shingles per hash
+bucket, whose smaller values bound the intersection, and are verified on whole sets.
 """
 
 from __future__ import annotations
@@ -34,14 +37,15 @@ from research_signals.llm.words import mixed, sequence_keys, shingle_set, word_k
 from research_signals.operators.graph import connected_components
 from research_signals.workspace import shared_dir
 
-FREQUENCY_SLOTS = 1 << 20
+FREQUENCY_SLOTS = 1 << 22
+PROFILE_BUCKETS = 128
 _LEVEL_BITS = np.uint64(6)
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """0 for slots near the usual count, then one level for each doubling."""
-    usual = 4 * np.median(counts) + 16
-    return np.ceil(np.log2(np.maximum(counts / usual, 1))).astype(np.uint64)
+    usual = np.median(counts)
+    return np.ceil(np.log2(np.maximum(counts - usual - 3 * np.sqrt(usual), 1))).astype(np.uint64)
 
 
 def order_by_frequency(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -61,13 +65,34 @@ def light_limit(counts: np.ndarray, percent: int) -> int:
 def signatures(ordered: np.ndarray, percent: int, light: int) -> np.ndarray:
     """Keys such that two linked, different sets have at least one in common."""
     n = len(ordered)
-    spare, out = n * (100 - percent) // 100, []
-    if n > 1 and n * percent <= 100 * light:
+    spare, out = n * (100 - percent) // 100, [np.empty(0, np.uint64)]
+    if _is_light(n, percent, light):
         a, b = np.triu_indices(min(n, spare + 2), 1)
         out.append(mixed(ordered[a] * np.uint64(3) + mixed(ordered[b])))
     if n > light:
         out.append(mixed(ordered[:spare + 1]))
-    return np.unique(np.concatenate(out)) if out else np.empty(0, np.uint64)
+    return np.concatenate(out)
+
+
+def positions(n: int, percent: int, light: int) -> np.ndarray:
+    """For each of the signatures of a set of n shingles, how many shingles come before its
+    last one, other than its own."""
+    spare, out = n * (100 - percent) // 100, [np.empty(0, np.int64)]
+    if _is_light(n, percent, light):
+        out.append(np.triu_indices(min(n, spare + 2), 1)[1] - 1)
+    if n > light:
+        out.append(np.arange(spare + 1))
+    return np.concatenate(out)
+
+
+def _is_light(n: int, percent: int, light: int) -> bool:
+    return n > 1 and n * percent <= 100 * light
+
+
+def profile(keys: np.ndarray) -> bytes:
+    """How many of the shingles fall into each hash bucket, 255 standing for more."""
+    counts = np.bincount((keys & np.uint64(PROFILE_BUCKETS - 1)).astype(np.int64), minlength=PROFILE_BUCKETS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 def group_similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -97,12 +122,13 @@ def group_similar_documents(documents: DataFrame, shingle_words: int = 5, percen
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n_shingles": [len(x) for x in sets],
                 "digest": [xxhash.xxh3_128_digest(x.tobytes()) for x in sets],
-                "signatures": [signatures(x, percent, light).tobytes() for x in sets]})
+                "signatures": [signatures(x, percent, light).tobytes() for x in sets],
+                "profile": [profile(x) for x in sets]})
 
     summary = texts.mapInPandas(
-        summarise, "doc_id long, n_shingles long, digest binary, signatures binary").checkpoint()
+        summarise, "doc_id long, n_shingles long, digest binary, signatures binary, profile binary").checkpoint()
     sets = summary.filter("n_shingles > 0").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "n_shingles", "signatures")).alias("first")).select("digest", "first.*").checkpoint()
+        F.min(F.struct("doc_id", "n_shingles", "signatures", "profile")).alias("first")).select("digest", "first.*").checkpoint()
 
     def signatures_of(rows: pd.DataFrame) -> pd.DataFrame:
         own = [np.frombuffer(x, np.uint64) for x in rows["signatures"]]
@@ -114,38 +140,38 @@ def group_similar_documents(documents: DataFrame, shingle_words: int = 5, percen
     def listed(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         table = np.sort(exchange.unpacked(found["keys"]))
         own = [np.frombuffer(x, np.uint64) for x in rows["signatures"]]
-        own = [x[exchange.member_of(x, table)].view(np.int64) for x in own]
-        sizes = [len(x) for x in own]
-        return pd.DataFrame({"signature": np.concatenate(own) if own else [],
-                             "doc_id": np.repeat(rows["doc_id"].to_numpy(), sizes),
-                             "n": np.repeat(rows["n_shingles"].to_numpy(), sizes)})
+        found = [exchange.member_of(x, table) for x in own]
+        sizes = [int(x.sum()) for x in found]
+        at = [positions(n, percent, light)[x] for n, x in zip(rows["n_shingles"], found, strict=True)]
+        return pd.DataFrame({
+            "signature": np.concatenate([x[y] for x, y in zip(own, found, strict=True)]).view(np.int64),
+            "doc_id": np.repeat(rows["doc_id"].to_numpy(), sizes),
+            "n": np.repeat(rows["n_shingles"].to_numpy(), sizes), "at": np.concatenate(at)})
 
     lists = dealt.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInPandas(
-        listed, "signature long, doc_id long, n long").checkpoint()
-
-    candidates = lists.select("doc_id").distinct()
-    whole = texts.join(candidates, "doc_id").mapInPandas(
-        lambda batches: (pd.DataFrame({"doc_id": b["doc_id"], "shingles": [
-            shingle_set(x, shingle_words).tobytes() for x in b["text"]]}) for b in batches),
-        "doc_id long, shingles binary").checkpoint()
+        lambda rows, found: listed(rows, found) if len(rows) and len(found) else pd.DataFrame(columns=_LISTED),
+        "signature long, doc_id long, n long, at long").checkpoint()
 
-    near = _similar_size(percent)
+    may_link = _may_link(percent)
+    member = F.struct("doc_id", "n", "at")
     centres = lists.groupBy("signature").agg(
-        F.min_by(F.struct("doc_id", "n"), F.xxhash64("doc_id", F.col("signature") % 3)).alias("centre")).checkpoint()
-    proposed = lists.join(centres, "signature").select(
-        F.struct("doc_id", "n").alias("a"), F.col("centre").alias("b"))
-    links = _verified(_pairs(proposed.filter(near)), whole, percent).checkpoint()
-    groups = connected_components(candidates.withColumnRenamed("doc_id", "node"), links).checkpoint()
-
-    member = lists.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    apart = member.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_lists = member.join(apart.filter("low < high").checkpoint(), "signature").select(
-        "signature", "component", F.struct("doc_id", "n").alias("a")).checkpoint()
-    other = open_lists.select("signature", F.col("component").alias("other"), F.col("a").alias("b"))
-    rest = open_lists.join(other, "signature").filter("component < other").filter(near)
-    more = _verified(_pairs(rest), whole, percent).checkpoint()
+        F.min(F.struct("at", F.xxhash64("doc_id"), "doc_id", "n")).alias("b")).checkpoint()
+    proposed = lists.select("signature", member.alias("a")).join(centres, "signature").filter(may_link)
+    nodes = lists.select(F.col("doc_id").alias("node")).distinct().checkpoint()
+    links = _verified(proposed, sets, texts, shingle_words, percent)
+    groups = connected_components(nodes, links).checkpoint()
+
+    labelled = lists.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    apart = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_lists = labelled.join(apart.filter("low < high").checkpoint(), "signature").select(
+        "signature", "component", member.alias("a")).checkpoint()
+    # Of two linked sets, at least one has the first common signature early.
+    early = open_lists.filter(F.col("a.at") * (100 + percent) <= F.col("a.n") * (100 - percent)).select(
+        "signature", F.col("component").alias("other"), F.col("a").alias("b"))
+    rest = open_lists.join(early, "signature").filter("component <> other").filter(may_link)
+    more = _verified(rest, sets, texts, shingle_words, percent)
     if not more.isEmpty():
-        groups = connected_components(candidates.withColumnRenamed("doc_id", "node"), links.union(more))
+        groups = connected_components(nodes, links.union(more))
 
     first = sets.select("digest", F.col("doc_id").alias("node")).join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")).checkpoint()
@@ -153,30 +179,50 @@ def group_similar_documents(documents: DataFrame, shingle_words: int = 5, percen
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _similar_size(percent: int):
-    """Whether sets of these sizes can link at all."""
-    return (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent) & (
-        F.col("a.doc_id") != F.col("b.doc_id"))
+_LISTED = ["signature", "doc_id", "n", "at"]
+
 
+def _may_link(percent: int):
+    """Whether two sets of these sizes may link if this is their first common signature."""
+    alike = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
+    apart = (F.col("a.at") + F.col("b.at")) * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
+    return alike & apart & (F.col("a.doc_id") != F.col("b.doc_id"))
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    return rows.select(F.least("a.doc_id", "b.doc_id").alias("a"),
-                       F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
 
+def _similar(both: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * both >= percent * (left + right - both)
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+
+def _verified(candidates: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int,
+              percent: int) -> DataFrame:
+    """The distinct pairs (a, b) among the candidates whose whole sets are similar enough."""
+    pairs = candidates.select(F.least("a.doc_id", "b.doc_id").alias("a"),
+                              F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+
+    def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[side]), np.uint8).reshape(-1, PROFILE_BUCKETS)
+                    for side in ("left", "right"))
+            least = np.minimum(x, y)
+            good = _similar(least.sum(1, dtype=np.int64), batch["n"].to_numpy(), batch["m"].to_numpy(), percent)
+            yield batch.loc[good | (least == 255).any(1), ["a", "b"]]
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            good = []
-            for x, y in zip(batch["left"], batch["right"], strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = int(exchange.member_of(x, y).sum())
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[good, ["a", "b"]]
-
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(
-        check, "a long, b long")
+            x = [np.frombuffer(k, np.uint64) for k in batch["left"]]
+            y = [np.frombuffer(k, np.uint64) for k in batch["right"]]
+            both = np.array([exchange.member_of(i, j).sum() for i, j in zip(x, y, strict=True)], np.int64)
+            sizes = (np.array([len(k) for k in side], np.int64) for side in (x, y))
+            yield batch.loc[_similar(both, *sizes, percent), ["a", "b"]]
+
+    left = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("profile").alias("left"))
+    right = left.withColumnsRenamed({"a": "b", "n": "m", "left": "right"})
+    pairs = pairs.join(left, "a").join(right, "b").mapInPandas(bounded, "a long, b long").checkpoint()
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    whole = texts.join(wanted, "doc_id").mapInPandas(
+        lambda batches: (pd.DataFrame({"doc_id": b["doc_id"], "shingles": [
+            shingle_set(x, shingle_words).tobytes() for x in b["text"]]}) for b in batches),
+        "doc_id long, shingles binary").checkpoint()
+    left = whole.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
+    right = whole.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
+    return pairs.join(left, "a").join(right, "b").mapInPandas(check, "a long, b long").checkpoint()

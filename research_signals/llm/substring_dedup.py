@@ -158,6 +158,19 @@ def repeated_windows(docs: np.ndarray, anchors: np.ndarray, digests: np.ndarray,
     return out
 
 
+def shortened(keys: np.ndarray) -> bytes:
+    """The low 48 bits of each word key. The segments are most of what is shuffled; that
+    two windows which differ in a word match by chance stays below 1 in 10 ** 14."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def lengthened(data: bytes) -> np.ndarray:
+    """Shortened keys as whole numbers again."""
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 def cut_words(text: str, removed: np.ndarray) -> str:
     """`text` without the words marked in `removed`; what stays keeps its white space."""
     data = text.encode("utf-8", "surrogatepass")
@@ -197,7 +210,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
         return pd.DataFrame([
             (rows["chunk"].iloc[0], shard[at[0]], own.anchor[once[at]].tobytes(),
              own.digest[once[at]].tobytes(), docs[at].tobytes(), size[at].astype(np.int32).tobytes(),
-             np.concatenate([own.words[a:a + n] for a, n in zip(first[at], size[at], strict=True)]).tobytes())
+             shortened(np.concatenate([own.words[a:a + n] for a, n in zip(first[at], size[at], strict=True)])))
             for at in (np.split(order, starts[1:]) if len(present) else [])], columns=_SEGMENTS)
 
     segments = texts.groupBy("chunk").cogroup(anchors.groupBy("chunk")).applyInPandas(
@@ -208,7 +221,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
         ends = np.cumsum(exchange.unpacked(rows["sizes"], np.int32))
         flags = repeated_windows(
             exchange.unpacked(rows["docs"], np.int64), exchange.unpacked(rows["anchors"]),
-            exchange.unpacked(rows["digests"]), np.split(exchange.unpacked(rows["words"]), ends[:-1]), window)
+            exchange.unpacked(rows["digests"]), np.split(lengthened(b"".join(rows["words"])), ends[:-1]), window)
         last = np.cumsum(rows["docs"].str.len() // 8).tolist()
         flags = [np.concatenate(flags[a:b]).tobytes() for a, b in zip([0, *last], last, strict=False)]
         return rows[["chunk", "anchors", "digests", "docs", "sizes"]].assign(repeated=flags)
