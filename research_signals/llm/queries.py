@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from research_signals.llm import ngram_jaccard, source_mix, substring_dedup
+from research_signals.llm import ngram_jaccard, source_mix, substring_dedup, vector_dedup, vector_search
 from research_signals.tables import scan_parquet, table_path
 
 
@@ -31,3 +31,14 @@ def source_mix_quotas(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shingle_jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingle sets are at least 90% alike."""
     return ngram_jaccard.group_similar_documents(_table(spark, sf_dir, "documents"), shingle_words=3, percent=90)
+
+
+def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return vector_search.nearest_by_inner_product(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of vectors with equal labels and a cosine of 0.98 or more."""
+    return vector_dedup.group_near_vectors(_table(spark, sf_dir, "embeddings"), least_cosine=0.98)
