@@ -3,11 +3,26 @@ folder that holds the tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import zlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from research_signals.llm import ngram_jaccard, source_mix, substring_dedup, vector_dedup, vector_search
+from research_signals.llm import (
+    domain_scoring,
+    ngram_jaccard,
+    packing,
+    piece_counts,
+    record_files,
+    source_mix,
+    substring_dedup,
+    toxicity,
+    vector_dedup,
+    vector_search,
+)
 from research_signals.tables import scan_parquet, table_path
+from research_signals.workspace import run_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -42,3 +57,48 @@ def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of vectors with equal labels and a cosine of 0.98 or more."""
     return vector_dedup.group_near_vectors(_table(spark, sf_dir, "embeddings"), least_cosine=0.98)
+
+
+def domain_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much likelier each document is under a model of the good documents than under one
+    of all documents."""
+    good = _table(spark, sf_dir, "labels").filter("quality = 1")
+    return domain_scoring.score_domain(_table(spark, sf_dir, "documents"), good)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from three of four labelled ones."""
+    documents = _table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = _table(spark, sf_dir, "labels").filter(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(documents, model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def unigram_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token count of every document under a unigram vocabulary of 32,000 pieces."""
+    vocabulary = piece_counts.sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return piece_counts.count_pieces(_table(spark, sf_dir, "documents"), vocabulary)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 1024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer, end_id=0, window=1024)
+
+
+def token_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token records, read the files back, and tell where each
+    document's ids begin among all ids, how many there are, and their checksum."""
+    folder = run_dir(spark, "token-records")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    record_files.write_records(_table(spark, sf_dir, "documents"), folder, tokenizer, keeps_spaces=False, end_id=1)
+    found = record_files.read_files(
+        spark, folder, lambda _, ids: (len(ids), zlib.crc32(ids.tobytes())), "n_tokens long, ids_crc32 long").checkpoint()
+    files = found.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("tokens"))
+    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    files = files.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
+    own = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("before") + F.coalesce(F.sum("n_tokens").over(own), F.lit(0))
+    return found.join(files, "file").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")

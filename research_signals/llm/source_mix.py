@@ -120,3 +120,23 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
         "doc_id", "source", "size", "source_size", "target", "repeats",
         F.when(tail > 0, first - start).otherwise(F.lit(0)).alias("run_start"),
         (head + tail).alias("run_words"), (F.col("repeats") * F.col("size") + head + tail).alias("taken"))
+
+
+def mixed_texts(documents: DataFrame, mix: DataFrame) -> DataFrame:
+    """`documents` with each row as often as `mix` takes it whole, and once more with the
+    text of its run of words if it has one. Copies of a row keep its doc_id; the columns
+    are those of `documents`, with n_chars, if there, fitted to the text."""
+    copies = F.transform(F.sequence(F.lit(1), F.col("repeats")), lambda _: F.lit(False))
+    copies = F.when(F.col("repeats") > 0, copies).otherwise(F.array().cast("array<boolean>"))
+    copies = F.concat(copies, F.when(F.col("run_words") > 0, F.array(F.col("run_words") < F.col("size"))).otherwise(
+        F.array().cast("array<boolean>")))
+    rows = documents.join(mix.select("doc_id", "size", "repeats", "run_start", "run_words"), "doc_id").withColumn(
+        "partial", F.explode(copies))
+    # Words with the white space after them; the run may go on from the text's start.
+    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    tail = F.least(F.col("run_words"), F.col("size") - F.col("run_start"))
+    run = F.concat(F.slice(words, F.col("run_start").cast("int") + 1, tail.cast("int")),
+                   F.slice(words, F.lit(1), (F.col("run_words") - tail).cast("int")))
+    text = F.when(F.col("partial"), F.array_join(run, "")).otherwise(F.col("text"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in documents.columns))

@@ -50,29 +50,31 @@ def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def _block_keys(data: bytes, values: np.ndarray) -> np.ndarray:
+def _block_keys(data: bytes, values: np.ndarray, stem: int | None) -> np.ndarray:
     """A word's key: the sum of its bytes' values times powers of a base, found as the
     difference of two running sums over the whole block."""
     size = len(data)
     up, down = (_UP, _DOWN) if size < _BLOCK else (
         _powers(int(_MIX), size + 1), _powers(int(_DOWN[1]), size + 1))
     starts, ends = word_spans(data)
+    if stem is not None:
+        ends = np.minimum(ends, starts + stem)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(values[np.frombuffer(data, np.uint8)] * up[:size], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_keys(text: str | None, lower: bool = False) -> np.ndarray:
+def word_keys(text: str | None, lower: bool = False, stem: int | None = None) -> np.ndarray:
     """One unsigned 64-bit key per word of the text, equal for equal words; `lower` maps
-    A-Z to a-z and nothing else. Very long texts are read in blocks of whole words."""
+    A-Z to a-z and nothing else, `stem` keeps only the first bytes of each word. Very long texts are read in blocks of whole words."""
     data, values = _encoded(text), _LOWERED if lower else _AS_WRITTEN
     if len(data) < _BLOCK:
-        return _block_keys(data, values)
+        return _block_keys(data, values, stem)
     starts, ends = word_spans(data)
     out, at = [], 0
     while at < len(starts):
         after = max(at + 1, int(np.searchsorted(ends, starts[at] + _BLOCK - 1, "right")))
-        out.append(_block_keys(data[starts[at]:ends[after - 1]], values))
+        out.append(_block_keys(data[starts[at]:ends[after - 1]], values, stem))
         at = after
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
