@@ -27,18 +27,18 @@ def count_slots(rows: DataFrame, size: int, slots_of: Callable[[pd.DataFrame], n
     batches of `rows`. An empty table counts nothing."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size, np.int64)
+        total = np.zeros(size, np.int32)
         for batch in batches:
             found = slots_of(batch)
             if len(found) > size // 8:
-                total += np.bincount(found, minlength=size)
+                total += np.bincount(found, minlength=size).astype(np.int32)
             else:
                 np.add.at(total, found, 1)
         blocks = [(i, zlib.compress(part.tobytes(), 1)) for i, part in enumerate(_blocks(total)) if part.any()]
         yield pd.DataFrame(blocks, columns=["block", "counts"])
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(zlib.decompress(x), np.int64) for x in parts["counts"])
+        total = sum(np.frombuffer(zlib.decompress(x), np.int32).astype(np.int64) for x in parts["counts"])
         return pd.DataFrame({"block": parts["block"].iloc[:1], "counts": [total.tobytes()]})
 
     kind = "block int, counts binary"

@@ -37,7 +37,8 @@ from research_signals.llm.words import mixed, sequence_keys, shingle_set, word_k
 from research_signals.operators.graph import connected_components
 from research_signals.workspace import shared_dir
 
-FREQUENCY_SLOTS = 1 << 22
+FREQUENCY_SLOTS = 1 << 21
+WANTED_SLOTS = 1 << 22
 PROFILE_BUCKETS = 128
 _LEVEL_BITS = np.uint64(6)
 
@@ -45,12 +46,12 @@ _LEVEL_BITS = np.uint64(6)
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """0 for slots near the usual count, then one level for each doubling."""
     usual = np.median(counts)
-    return np.ceil(np.log2(np.maximum(counts - usual - 3 * np.sqrt(usual), 1))).astype(np.uint64)
+    return np.ceil(np.log2(np.maximum(counts - usual - 3 * np.sqrt(usual), 1))).astype(np.uint8)
 
 
 def order_by_frequency(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """New keys for the shingles, sorted from rare to common."""
-    level = levels[slots(keys, len(levels))]
+    level = levels[slots(keys, len(levels))].astype(np.uint64)
     return np.sort((level << (np.uint64(64) - _LEVEL_BITS)) | (keys >> _LEVEL_BITS))
 
 
@@ -218,11 +219,19 @@ def _verified(candidates: DataFrame, sets: DataFrame, texts: DataFrame, shingle_
     left = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("profile").alias("left"))
     right = left.withColumnsRenamed({"a": "b", "n": "m", "left": "right"})
     pairs = pairs.join(left, "a").join(right, "b").mapInPandas(bounded, "a long, b long").checkpoint()
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    whole = texts.join(wanted, "doc_id").mapInPandas(
-        lambda batches: (pd.DataFrame({"doc_id": b["doc_id"], "shingles": [
-            shingle_set(x, shingle_words).tobytes() for x in b["text"]]}) for b in batches),
-        "doc_id long, shingles binary").checkpoint()
+    # Slots of the documents in question: a few others share one, but no text is shuffled.
+    id_slots = lambda ids: slots(mixed(ids.to_numpy(np.int64).view(np.uint64)), WANTED_SLOTS)
+    wanted = count_slots(pairs, WANTED_SLOTS, lambda b: np.concatenate([id_slots(b["a"]), id_slots(b["b"])]))
+    wanted = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted > 0))
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        present = np.unpackbits(wanted.value)
+        for batch in batches:
+            found = batch[present[id_slots(batch["doc_id"])] > 0]
+            yield pd.DataFrame({"doc_id": found["doc_id"], "shingles": [
+                shingle_set(x, shingle_words).tobytes() for x in found["text"]]})
+
+    whole = texts.mapInPandas(shingles, "doc_id long, shingles binary").checkpoint()
     left = whole.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = whole.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").mapInPandas(check, "a long, b long").checkpoint()
