@@ -12,7 +12,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 _SPACE_RUN = re.compile(r" \s|\s ")
 
 
