@@ -35,8 +35,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 50 words or more that an earlier one has."""
-    cut = substring_dedup.remove_repeated_passages(docs, window=50).select("doc_id", F.col("text").alias("kept"))
-    return _with_text(docs.join(cut, "doc_id"), docs.columns)
+    cut = substring_dedup.remove_repeated_passages(docs, window=50)
+    changed = {"text": cut["text"], "n_chars": F.length(cut["text"]).cast("long")}
+    return docs.select(F.struct("*").alias("row")).join(cut, F.col("row.doc_id") == cut["doc_id"]).select(
+        *(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +51,6 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def _with_text(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The columns of `documents`, with the text from column `kept`."""
-    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
-    return rows.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in columns))
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", keep_one_of_each_group),

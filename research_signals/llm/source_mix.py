@@ -130,13 +130,13 @@ def mixed_texts(documents: DataFrame, mix: DataFrame) -> DataFrame:
     copies = F.when(F.col("repeats") > 0, copies).otherwise(F.array().cast("array<boolean>"))
     copies = F.concat(copies, F.when(F.col("run_words") > 0, F.array(F.col("run_words") < F.col("size"))).otherwise(
         F.array().cast("array<boolean>")))
-    rows = documents.join(mix.select("doc_id", "size", "repeats", "run_start", "run_words"), "doc_id").withColumn(
+    rows = documents.select(F.struct("*").alias("row")).join(mix, F.col("row.doc_id") == mix["doc_id"]).withColumn(
         "partial", F.explode(copies))
     # Words with the white space after them; the run may go on from the text's start.
-    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    words = F.regexp_extract_all("row.text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     tail = F.least(F.col("run_words"), F.col("size") - F.col("run_start"))
-    run = F.concat(F.slice(words, F.col("run_start").cast("int") + 1, tail.cast("int")),
-                   F.slice(words, F.lit(1), (F.col("run_words") - tail).cast("int")))
-    text = F.when(F.col("partial"), F.array_join(run, "")).otherwise(F.col("text"))
+    run = F.concat(F.array_join(F.slice(words, F.col("run_start").cast("int") + 1, tail.cast("int")), ""), F.lit("\n"),
+                   F.array_join(F.slice(words, F.lit(1), (F.col("run_words") - tail).cast("int")), ""))
+    text = F.when(F.col("partial"), F.btrim(run, F.lit(" \n"))).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return rows.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in documents.columns))
+    return rows.select(*(changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in documents.columns))

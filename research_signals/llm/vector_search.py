@@ -56,7 +56,7 @@ class CollisionIndex:
         return np.arange(rows)
 
 
-def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.12) -> DataFrame:
+def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.2) -> DataFrame:
     """(query_id, rank, vec_id, score): for each of `queries` its `k` nearest found among
     the other rows of `vectors` (both vec_id, embedding), nearest first, ties to the
     smaller vec_id; all of them if there are fewer.
