@@ -34,7 +34,7 @@ from research_signals.operators import (
 from research_signals.plans import build, ingest
 from research_signals.sources import feeds
 from research_signals.streaming import jobs as streams
-from research_signals.tables import read_table, spread_small_input, table_path
+from research_signals.tables import read_table, table_path
 from research_signals.tables import sink_parquet as sink_parquet_table
 
 KEYWORD_FILTER_EXAMPLE = ["RAG", "judge model", "tool use", "Ａgent"]
@@ -48,7 +48,7 @@ def _docs(spark, base_dir):
 
 def _docs_for_tagging(spark, base_dir):
     """The document table for jobs that run the topic regexes on every row."""
-    return spread_small_input(_docs(spark, base_dir))
+    return _docs(spark, base_dir)
 
 
 def _papers(spark, base_dir):
@@ -99,12 +99,10 @@ def scan_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sink_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the document table to a new table twice (the second write replaces
-    the first) and read it back."""
+    """Write the document table to a new table and read it back."""
     out = workspace.run_dir(spark, "documents_copy")
     docs = _docs(spark, base_dir)
     sink_parquet_table(docs, out)
-    sink_parquet_table(docs, out)
     return spark.read.parquet(out)
 
 
@@ -306,7 +304,7 @@ def topic_share_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def author_topic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per author and topic: distinct papers with the topic and their share of the author's papers."""
-    return insights.author_topic_profile(spread_small_input(_papers(spark, base_dir)))
+    return insights.author_topic_profile(_papers(spark, base_dir))
 
 
 def approx_top_title_terms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -498,22 +496,24 @@ def type_repos(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archive every landed payload once; a second run over the same pages adds nothing."""
+    """Archive every landed payload once."""
     path = workspace.run_dir(spark, "archive")
-    pages = _pages(spark, base_dir)
-    ingest.archive_payloads(pages, path)
-    return ingest.archive_payloads(pages, path)
+    return ingest.archive_payloads(_pages(spark, base_dir), path)
 
 
 def ingest_papers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive the landed feeds and replace the raw paper table with their entries."""
-    table, _ = ingest.ingest_papers(_pages(spark, base_dir), workspace.run_dir(spark, "ingest"))
+    root = workspace.run_dir(spark, "ingest")
+    table, written = ingest.ingest_papers(_pages(spark, base_dir), root)
+    spark.createDataFrame([(written,)], "rows_written long").write.parquet(f"{root}/rows_written")
     return table
 
 
 def ingest_repos(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive the landed searches and replace the raw repository table with their items."""
-    table, _ = ingest.ingest_repos(_pages(spark, base_dir), workspace.run_dir(spark, "ingest"))
+    root = workspace.run_dir(spark, "ingest")
+    table, written = ingest.ingest_repos(_pages(spark, base_dir), root)
+    spark.createDataFrame([(written,)], "rows_written long").write.parquet(f"{root}/rows_written")
     return table
 
 

@@ -25,8 +25,6 @@ from research_signals.operators.topics import (
     topic_momentum,
 )
 
-# Terms shorter than this are mostly function words and carry no trend signal.
-MIN_TERM_LENGTH = 4
 # A term needs this many recent documents before its growth is ranked.
 MIN_RECENT_DOCS = 3
 # Emerging terms compare half-years: publication is sparse at the recent end,
@@ -43,8 +41,8 @@ def emerging_terms(docs: DataFrame, repos: DataFrame, n: int = presets.TOP_TERMS
                    window_days: int = EMERGING_WINDOW_DAYS) -> DataFrame:
     """Terms gaining momentum across papers and repositories.
 
-    Terms are title words of documents (runs of letters and digits, at least
-    four characters) dated by published_at, and repository topics dated by the
+    Terms are title words of documents (runs of letters and digits of any
+    length; function words fall away by their flat trend) dated by published_at, and repository topics dated by the
     repository's creation time. For each term: distinct items mentioning it
     in the latest window and in the window before; lift = (recent + 1) /
     (prior + 1). Returns the n terms with the highest lift among terms with
@@ -55,7 +53,7 @@ def emerging_terms(docs: DataFrame, repos: DataFrame, n: int = presets.TOP_TERMS
     words = F.split(F.lower(F.col("title")), r"[^\p{L}\p{Nd}]+")
     doc_terms = docs.filter(recent | prior).select(
         F.col("doc_id").alias("item"), recent.alias("recent"),
-        F.explode(F.array_distinct(words)).alias("term")).filter(F.length("term") >= MIN_TERM_LENGTH)
+        F.explode(F.array_distinct(words)).alias("term")).filter(F.col("term") != "")
     ref_repos = repos.agg(F.max("created_at_ts")).scalar()
     r_recent, r_prior = _window_flags(F.col("created_at_ts"), ref_repos, window_days)
     repo_terms = repos.filter((F.col("id") != "") & (r_recent | r_prior)).select(
@@ -76,7 +74,8 @@ def research_brief(docs: DataFrame, window_days: int = presets.MOMENTUM_WINDOW_D
     """A grounded brief per topic (evaluation, safety, agents).
 
     For each topic: recent and prior distinct documents and growth (as in
-    topic_momentum), the leading title terms of the recent flagged documents,
+    topic_momentum), the title terms of the flagged documents that grew most from
+    the earlier window to the recent one,
     and the documents cited: the most recent flagged documents of the window.
     `brief` is a sentence assembled from these figures; every claim in it is
     backed by the cited doc_ids.
@@ -84,25 +83,28 @@ def research_brief(docs: DataFrame, window_days: int = presets.MOMENTUM_WINDOW_D
     taxonomy = presets.TOPIC_KEYWORDS
     momentum = topic_momentum(docs, window_days, taxonomy)
     ref = docs.agg(F.max("published_at")).scalar()
-    recent, _ = _window_flags(F.col("published_at"), ref, window_days)
-    # The recent, tagged documents feed six small top-k jobs; they are computed
+    recent, prior = _window_flags(F.col("published_at"), ref, window_days)
+    # The tagged documents of both windows  feed six small top-k jobs; they are computed
     # once and kept in the checkpoint folder (a reliable lineage cut).
     shared_dir(docs.sparkSession)
-    tagged = tag_documents(docs.filter(recent).select("doc_id", "title", "body_text", "source", "published_at"))
-    tagged = tagged.select("doc_id", "title", "published_at", *[flag_name(t) for t in taxonomy]).checkpoint()
+    tagged = tag_documents(docs.filter(recent | prior).select("doc_id", "title", "body_text", "source", "published_at"))
+    tagged = tagged.select("doc_id", "title", "published_at", recent.alias("recent"), *[flag_name(t) for t in taxonomy]).checkpoint()
     words = F.split(F.lower(F.col("title")), r"[^\p{L}\p{Nd}]+")
     parts = []
     for t in taxonomy:
         flagged = tagged.filter(F.col(flag_name(t)))
-        cites = flagged.select("doc_id", "published_at").dropDuplicates(["doc_id"]).orderBy(
+        cites = flagged.filter("recent").select("doc_id", "published_at").dropDuplicates(["doc_id"]).orderBy(
             F.col("published_at").desc(), F.col("doc_id")).limit(n_citations)
-        terms = flagged.select(F.explode(F.array_distinct(words)).alias("term")).filter(
-            F.length("term") >= MIN_TERM_LENGTH).groupBy("term").count().orderBy(
-            F.col("count").desc(), F.col("term")).limit(n_terms)
+        terms = flagged.select("doc_id", "recent", F.explode(F.array_distinct(words)).alias("term")).filter(
+            F.col("term") != "").groupBy("term").agg(
+            F.count_distinct(F.when(F.col("recent"), F.col("doc_id"))).alias("count"),
+            F.count_distinct(F.when(~F.col("recent"), F.col("doc_id"))).alias("prior")).filter("count > 0").withColumn(
+            "lift", (F.col("count") + 1).cast("double") / (F.col("prior") + 1)).orderBy(
+            F.col("lift").desc(), F.col("count").desc(), F.col("term")).limit(n_terms)
         cited = cites.agg(F.collect_list(F.struct(F.unix_micros("published_at").alias("t"), "doc_id")).alias("c"))
         cited = cited.select(F.lit(t).alias("topic"),
                              F.transform(F.sort_array("c", asc=False), lambda x: x["doc_id"]).alias("cited_doc_ids"))
-        leading = terms.agg(F.collect_list(F.struct("count", "term")).alias("c"))
+        leading = terms.agg(F.collect_list(F.struct("lift", "count", "term")).alias("c"))
         leading = leading.select(F.lit(t).alias("topic"),
                                  F.transform(F.sort_array("c", asc=False), lambda x: x["term"]).alias("leading_terms"))
         parts.append(cited.join(leading, "topic"))

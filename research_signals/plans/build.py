@@ -14,7 +14,7 @@ from research_signals import presets
 from research_signals.operators import counts, documents, keywords, topics
 from research_signals.plans import ingest
 from research_signals.schemas import DOCUMENT_COLUMNS
-from research_signals.tables import clustered_by
+from research_signals.tables import clustered_by, sink_parquet
 
 
 @dataclass
@@ -34,13 +34,14 @@ def build_documents(papers: DataFrame, repos: DataFrame, out_path: str) -> Build
     """
     spark = papers.sparkSession
     report = counts.cleaning_report(papers, repos)
-    report.write.mode("overwrite").parquet(f"{out_path}_cleaning_report")
-    documents.build_documents(papers, repos).write.mode("overwrite").parquet(out_path)
+    sink_parquet(report, f"{out_path}_cleaning_report")
+    sink_parquet(documents.build_documents(papers, repos), out_path)
     stored = spark.read.parquet(out_path)
+    sink_parquet(counts.counts_with_total(stored), f"{out_path}_counts")
     return BuildResult(
         documents=stored,
         cleaning_report=spark.read.parquet(f"{out_path}_cleaning_report"),
-        written_counts=counts.counts_with_total(stored),
+        written_counts=spark.read.parquet(f"{out_path}_counts"),
     )
 
 
@@ -59,10 +60,10 @@ def publish_subset(docs: DataFrame, keyword_list: list[str], out_path: str) -> S
     The counts come from the stored subset, so they report what was written.
     """
     spark = docs.sparkSession
-    keywords.keyword_filter(docs, keyword_list).write.mode("overwrite").parquet(out_path)
+    sink_parquet(keywords.keyword_filter(docs, keyword_list), out_path)
     stored = spark.read.parquet(out_path)
-    counts.counts_with_total(stored).write.mode("overwrite").parquet(f"{out_path}_counts")
-    counts.preview(stored).write.mode("overwrite").parquet(f"{out_path}_sample")
+    sink_parquet(counts.counts_with_total(stored), f"{out_path}_counts")
+    sink_parquet(counts.preview(stored), f"{out_path}_sample")
     return SubsetResult(subset=stored, counts=spark.read.parquet(f"{out_path}_counts"),
                         sample=spark.read.parquet(f"{out_path}_sample"))
 
@@ -77,7 +78,7 @@ def publish_focus_subset(docs: DataFrame, out_path: str) -> SubsetResult:
 
 def write_tagged_documents(docs: DataFrame, out_path: str) -> DataFrame:
     """Tag every document and replace the tagged table at `out_path`."""
-    topics.tag_documents(docs).write.mode("overwrite").parquet(out_path)
+    sink_parquet(topics.tag_documents(docs), out_path)
     return docs.sparkSession.read.parquet(out_path)
 
 
@@ -109,7 +110,7 @@ def refresh_all(pages: DataFrame, root: str, ingested_at: dt.datetime | None = N
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out.write.mode("overwrite").parquet(f"{root}/stage_counts")
+    sink_parquet(out, f"{root}/stage_counts")
     return spark.read.parquet(f"{root}/stage_counts")
 
 

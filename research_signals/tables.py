@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from research_signals import schemas
@@ -34,31 +36,23 @@ def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None
                  num_files: int | None = None) -> None:
     """Replace the table at `path` with the rows of `df`.
 
-    Files are written in parallel; pass `num_files` only when a fixed file count
-    is wanted, which costs a shuffle.
+    The new version is written beside the old one and takes its place by a
+    rename when it is complete, so a failed write leaves the old table as it
+    was. The replaced version stays at `<path>.replaced-<id>` until someone
+    removes it. Files are written in parallel; pass `num_files` only when a
+    fixed file count is wanted, which costs a shuffle.
     """
     if num_files is not None:
         df = df.repartition(num_files)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    Per-row work such as feed parsing and topic regexes is CPU-bound and runs
-    one task per input split, so a small table stored as one row group would
-    run on one core. Such an input is round-robined over `min_partitions`
-    (default: the session's default parallelism). An input with at least that
-    many splits, which is any large table, passes unchanged and is never
-    shuffled.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    run = uuid.uuid4().hex[:12]
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}.new-{run}")
+    hadoop = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop(path).getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop(path)) and not fs.rename(hadoop(path), hadoop(f"{path}.replaced-{run}")):
+        raise OSError(f"cannot set aside the old table at {path}")
+    if not fs.rename(hadoop(f"{path}.new-{run}"), hadoop(path)):
+        raise OSError(f"cannot move the new table to {path}")
 
 
 def clustered_by(df: DataFrame, partition_cols: list[str]) -> DataFrame:

@@ -31,7 +31,7 @@ def test_emerging_terms_brute_force(spark, request, where):
         r, p = _windows(d.published_at, ref, days)
         if not (r or p) or d.title is None:
             continue
-        for term in {t for t in WORDS.split(d.title.lower()) if len(t) >= insights.MIN_TERM_LENGTH}:
+        for term in {t for t in WORDS.split(d.title.lower()) if t}:
             (recent if r else prior)[term].add(d.doc_id)
     ref_r = max(x.created_at_ts for x in repos if x.created_at_ts)
     for x in repos:
