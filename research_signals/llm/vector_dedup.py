@@ -10,6 +10,8 @@ star of them per task leaves it.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +27,7 @@ SHARED = 3
 BLOCK_ROWS = 1024
 
 
+@cache
 def pivots(dim: int, seed: int = 11) -> np.ndarray:
     """Reference directions, spread evenly over all directions."""
     return unit(np.random.default_rng(seed).standard_normal((PIVOTS, dim)))
@@ -58,8 +61,10 @@ def group_near_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> DataFr
 
     def describe(batches):
         for batch in batches:
-            near = [nearest_pivots(unit(matrix(pd.Series([x]))))[0] for x in batch["embedding"]]
-            yield batch.assign(pivots=near)
+            near = np.empty((len(batch), NEAREST), np.int32)
+            for _, same in batch.reset_index(drop=True).groupby("dim"):
+                near[same.index] = nearest_pivots(unit(matrix(same["embedding"])))
+            yield batch.assign(pivots=list(near))
 
     described = rows.mapInPandas(describe, "vec_id long, embedding array<double>, label " + dict(
         rows.dtypes)["label"] + ", dim int, pivots array<int>")
