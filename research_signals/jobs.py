@@ -307,6 +307,16 @@ def author_topic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.author_topic_profile(_papers(spark, base_dir))
 
 
+def category_topic_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct papers per category and topic, to see which categories carry each topic."""
+    return insights.category_topic_matrix(_papers(spark, base_dir))
+
+
+def topic_author_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic, the collaboration clusters among authors of papers on it."""
+    return insights.topic_author_network(_papers(spark, base_dir))
+
+
 def approx_top_title_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 50 most frequent title words with their counts."""
     return sketches.approx_top_title_terms(_docs(spark, base_dir))

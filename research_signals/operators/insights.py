@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from research_signals import presets
+from research_signals.functions.ids import paper_base_id, paper_source_id
 from research_signals.functions.timestamps import utc_month
 from research_signals.workspace import shared_dir
 from research_signals.operators.authors import clean_authors
+from research_signals.operators.graph import connected_components
 from research_signals.operators.papers import with_paper_keys
 from research_signals.operators.topics import (
     all_topics_long,
@@ -152,3 +154,58 @@ def author_topic_profile(papers: DataFrame, taxonomy: dict[str, list[str]] | Non
         "author", "topic").agg(F.count_distinct("base_id").alias("n_papers"))
     return per_topic.join(totals, "author").select(
         "author", "topic", "n_papers", (F.col("n_papers").cast("double") / F.col("n_total")).alias("share"))
+
+
+def _tagged_papers(papers: DataFrame, keep: dict, taxonomy: dict[str, list[str]]) -> DataFrame:
+    """Paper rows with the `keep` columns, base_id (NULL without a paper id) and their topics,
+    tagged from title, abstract and source."""
+    base_id = F.nullif(paper_base_id(paper_source_id(F.col("id"))), F.lit(""))
+    rows = papers.select(*[c.alias(name) for name, c in keep.items()], base_id.alias("base_id"),
+                         "title", F.col("abstract").alias("body_text"), "source")
+    return add_topic_tags(add_topic_flags(add_analysis_text(rows), taxonomy), taxonomy)
+
+
+def category_topic_matrix(papers: DataFrame, taxonomy: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per category and topic: distinct papers (base ids) with a row that has both, the
+    category's distinct papers, and the share. Zeros are included; papers without an id,
+    and NULL and '' categories, are left out.
+
+    Flags are combined per (category, paper) before papers are counted, so a large category
+    is spread over its papers.
+    """
+    taxonomy = taxonomy or presets.TOPIC_KEYWORDS
+    flags = [flag_name(t) for t in taxonomy]
+    rows = _tagged_papers(papers, {"categories": F.col("categories")}, taxonomy).filter("base_id is not null")
+    per_paper = rows.select("base_id", *flags, F.explode("categories").alias("category")).filter(
+        "category <> ''").groupBy("category", "base_id").agg(*[F.max(f).alias(f) for f in flags])
+    totals = per_paper.groupBy("category").agg(
+        F.count("*").alias("category_papers"), *[F.count_if(f).alias(f) for f in flags])
+    topics = F.array(*[F.struct(F.lit(t).alias("topic"), F.col(flag_name(t)).alias("n")) for t in taxonomy])
+    return totals.select("category", "category_papers", F.explode(topics).alias("t")).select(
+        "category", "t.topic", F.col("t.n").alias("n_papers"), "category_papers",
+        (F.col("t.n") / F.col("category_papers")).alias("share"))
+
+
+def topic_author_network(papers: DataFrame, taxonomy: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per topic, the collaboration clusters among authors of paper rows that carry it.
+
+    cluster is the smallest author name of the component, cluster_size its authors and
+    cluster_papers its distinct papers; rows without a paper id link authors too. Each row
+    links its authors to the smallest of them, and all topics are solved in one graph whose
+    nodes are (topic, author).
+    """
+    taxonomy = taxonomy or presets.TOPIC_KEYWORDS
+    shared_dir(papers.sparkSession)
+    tagged = _tagged_papers(papers, {"a": clean_authors()}, taxonomy).filter(F.size("a") > 0)
+    rows = tagged.select("base_id", "a", F.array_min("a").alias("first"), F.explode("topic_tags").alias("topic"))
+    links = rows.select("topic", "first", F.explode("a").alias("author")).distinct()
+    links = links.select(F.struct("topic", "author").alias("a"), F.struct("topic", F.col("first").alias("author")).alias("b"))
+    members = connected_components(links.select(F.col("a").alias("node")), links).select(
+        "node.topic", "node.author", F.col("component.author").alias("cluster")).checkpoint()
+    sizes = members.groupBy("topic", "cluster").agg(F.count("*").alias("cluster_size"))
+    # All authors of a row are in one cluster, so the first one stands for the row.
+    papers_of = rows.select("topic", F.col("first").alias("author"), "base_id").distinct().join(
+        members, ["topic", "author"]).groupBy("topic", "cluster").agg(
+        F.count_distinct("base_id").alias("cluster_papers"))
+    return members.join(sizes, ["topic", "cluster"]).join(papers_of, ["topic", "cluster"]).select(
+        "topic", "author", "cluster", "cluster_size", "cluster_papers")

@@ -73,3 +73,36 @@ def test_research_brief_is_grounded(spark, sf001):
             assert doc_id in b.brief
         assert len(b.leading_terms or []) <= 5
         assert b.brief.startswith(f"{topic}: {b.recent_docs} documents")
+
+
+def _made_up_papers(spark):
+    """Paper rows made up for the test; "benchmark" marks the evaluation topic."""
+    rows = [
+        ("http://x/abs/1v1", "A benchmark", None, ["Ann", " Bob "], ["c1", "c1", "", None]),
+        ("http://x/abs/1v2", "Plain", "", ["Ann", "Zoe"], ["c1", "c2"]),
+        ("http://x/abs/2v1", "Plain", "a benchmark", ["Bob", "Cid"], ["c1"]),
+        ("http://x/abs/2v1", "Plain", "a benchmark", ["Bob", "Cid"], ["c1"]),
+        ("", "benchmark", None, ["Dan", "Eve", ""], ["c3"]),
+        ("http://x/abs/3", "benchmark", None, None, None),
+        ("http://x/abs/4", "benchmark", None, ["Flo"], []),
+    ]
+    return spark.createDataFrame([(*r, "arxiv") for r in rows], "id string, title string, abstract string, "
+                                 "authors array<string>, categories array<string>, source string")
+
+
+def test_category_topic_matrix(spark):
+    rows = insights.category_topic_matrix(_made_up_papers(spark)).collect()
+    got = {(r.category, r.topic): (r.n_papers, r.category_papers, r.share) for r in rows}
+    assert len(rows) == len(got) == 6
+    assert got["c1", "llm_eval"] == (2, 2, 1.0)
+    assert got["c2", "llm_eval"] == (0, 1, 0.0)
+    assert got["c1", "agents"] == (0, 2, 0.0)
+
+
+def test_topic_author_network(spark):
+    papers = _made_up_papers(spark)
+    rows = {tuple(r) for r in insights.topic_author_network(papers).collect()}
+    assert rows == {
+        ("llm_eval", "Ann", "Ann", 3, 2), ("llm_eval", "Bob", "Ann", 3, 2), ("llm_eval", "Cid", "Ann", 3, 2),
+        ("llm_eval", "Dan", "Dan", 2, 0), ("llm_eval", "Eve", "Dan", 2, 0), ("llm_eval", "Flo", "Flo", 1, 1)}
+    assert insights.topic_author_network(papers.limit(0)).count() == 0
