@@ -142,6 +142,26 @@ def test_feed_edge_cases(spark):
                       "p4": ("ok", 1)}
 
 
+def test_feed_namespaces_and_trailing_text(spark):
+    # Feeds made up for the test, read the same by ElementTree.
+    atom = "<entry><id>i</id><title>Atom</title>{}</entry>"
+    payloads = [
+        FEED_HEAD + atom.format('<title xmlns="urn:x">foreign</title>') + "</feed>",
+        FEED_HEAD + atom.format('<title xmlns="urn:x"/>') + '<entry xmlns="urn:x"><id>no</id></entry></feed>',
+        f'<a:feed xmlns="urn:x" xmlns:a="{ATOM}"><entry><id>no</id></entry><a:entry><a:id>yes</a:id>'
+        "<title>foreign</title></a:entry></a:feed>",
+        FEED_HEAD + atom.format("") + "</feed> junk",
+        FEED_HEAD + atom.format("") + "</feed>\n<!-- served --> \n",
+        FEED_HEAD + atom.format("") + "</feed><more></more>",
+        f'<feed xmlns="{ATOM}"/>',
+    ]
+    pages = _pages(spark, [("arxiv", p) for p in payloads])
+    want = [(f"p{i}", "arxiv", *e) for i, p in enumerate(payloads) for e in _py_feed(p)[1]]
+    assert canon(feeds.parse_paper_feed(pages).collect()) == canon(want)
+    status = {r.payload_id: r.status for r in feeds.payload_outcomes(pages).collect()}
+    assert status == {f"p{i}": _py_feed(p)[0] for i, p in enumerate(payloads)}
+
+
 def test_search_edge_cases(spark):
     # Search responses made up for the test.
     pages = _pages(spark, [
