@@ -469,8 +469,9 @@ def source_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payload_status_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct payloads per fetch day, source and parse outcome."""
-    outcomes = feeds.payload_outcomes(feeds.distinct_payloads(_pages(spark, base_dir)))
+    """Distinct payloads per fetch day, source and parse outcome. Copies are dropped after
+    parsing, so that no payload text is shuffled."""
+    outcomes = feeds.distinct_payloads(feeds.payload_outcomes(_pages(spark, base_dir)))
     return outcomes.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date"), "source", "status").agg(
         F.count(F.lit(1)).alias("n_payloads"), F.sum("n_records").cast("long").alias("n_records"))
 
