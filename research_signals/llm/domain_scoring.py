@@ -3,71 +3,126 @@
 Two bigram models with one vocabulary are counted over the whole corpus: a target model of
 the texts that are wanted, and a background model of all texts. A document's score is the
 mean over its words of the target loss less the background loss: the lower, the more it is
-like the target. Counts are kept by hash in an array of fixed size, the same for both
-models, so that the models fit every executor whatever the corpus.
+like the target.
+
+Every word and word pair of the corpus is counted, so the counts grow with it and stay on
+the executors: documents are dealt into chunks, a chunk sends each of its expressions once
+with its own counts, and gets back the counts of the corpus for those and no others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from research_signals.llm.counting import count_slots, slots
+from research_signals.llm import exchange
 from research_signals.llm.words import sequence_keys, word_keys
+from research_signals.workspace import shared_dir
 
-TABLE = 1 << 20
 BACKOFF = 20.0
+_PAIR = np.uint64(1)
 
 
-def _positions(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of a text's words and of its word pairs."""
+def expressions(text: str | None) -> np.ndarray:
+    """Keys of a text's lower-cased words, which are even, and then of its word pairs, which
+    are odd: 2 * n - 1 keys for n words."""
     keys = word_keys(text, lower=True)
-    return slots(keys, TABLE), slots(sequence_keys(keys, 2), TABLE) + TABLE
+    return np.concatenate([keys & ~_PAIR, sequence_keys(keys, 2) | _PAIR])
 
 
-def losses(counts: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Negative log-likelihood of each word given the one before, which falls back on the
-    word's own share."""
-    total = counts[:TABLE].sum()
-    likely = (counts[words] + 1) / (total + TABLE)
-    likely[1:] = (counts[pairs] + BACKOFF * likely[1:]) / (counts[words[:-1]] + BACKOFF)
+def losses(words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+    """Negative log-likelihood of each word given the one before, from the counts of a text's
+    words and pairs; it falls back on the word's own share, in which every word of the
+    vocabulary counts once more."""
+    likely = (words + 1) / (total + vocabulary)
+    likely[1:] = (pairs + BACKOFF * likely[1:]) / (words[:-1] + BACKOFF)
     return -np.log(likely)
 
 
+def _in_buckets(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts distinct keys by bucket, the buckets present and where each begins."""
+    bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return order, *np.unique(bucket[order], return_index=True)
+
+
+def _small(counts: np.ndarray) -> bytes:
+    """Counts, most of which are 1, compressed."""
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+
+
+def _counts(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, column)), np.int64)
+
+
 def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, difference) for every row of
     `documents` (doc_id, text); `wanted` (doc_id) names the documents of the target.
 
-    Losses are means per word. A text without words has null losses.
+    Losses are means per word. A text without words has null losses. Without any wanted
+    documents all words of the vocabulary are equally likely under the target.
     """
-    marked = documents.select("doc_id", "text").join(
-        wanted.select("doc_id", F.lit(True).alias("wanted")).distinct(), "doc_id", "left")
-
-    def both(batch: pd.DataFrame) -> np.ndarray:
-        found = [np.empty(0, np.int64)]
-        for text, target in zip(batch["text"], batch["wanted"], strict=True):
-            own = np.concatenate(_positions(text))
-            found += [own, own + 2 * TABLE] if target is True else [own]
-        return np.concatenate(found)
-
-    counts = count_slots(marked.select("text", "wanted"), 4 * TABLE, both).astype(np.float32)
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        background, target = shared.value[:2 * TABLE], shared.value[2 * TABLE:]
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                words, pairs = _positions(text)
-                rows.append((len(words), *(float(losses(m, words, pairs).mean()) if len(words) else None
-                                           for m in (target, background))))
-            yield pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss"]).assign(
-                doc_id=batch["doc_id"].to_numpy())
-
-    return documents.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, n_words long, target_loss double, background_loss double").withColumn(
+    spark = documents.sparkSession
+    shared_dir(spark)
+    chunks = exchange.chunk_count(spark)
+    marks = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True))
+    texts = exchange.with_chunk(documents.select("doc_id", "text").join(marks, "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("wanted", F.lit(False)).alias("wanted")), chunks)
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        own = [expressions(x) for x in rows["text"]]
+        keys, at = np.unique(np.concatenate(own), return_inverse=True)
+        target = np.repeat(rows["wanted"].to_numpy(bool), [len(x) for x in own])
+        order, present, starts = _in_buckets(keys, chunks)
+        parts = [np.split(x[order], starts[1:]) if len(present) else [] for x in (
+            keys, np.bincount(at, minlength=len(keys)), np.bincount(at[target], minlength=len(keys)))]
+        return pd.DataFrame({
+            "chunk": rows["chunk"].iloc[0], "bucket": present.astype(np.int32), "keys": [x.tobytes() for x in parts[0]],
+            "every": [_small(x) for x in parts[1]], "target": [_small(x) for x in parts[2]]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, at = np.unique(exchange.unpacked(rows["keys"]), return_inverse=True)
+        sums = []
+        for name in ("every", "target"):
+            sums.append(np.zeros(len(keys), np.int64))
+            np.add.at(sums[-1], at, _counts(rows[name]))
+        is_word = keys & _PAIR == 0
+        ends = np.cumsum(rows["keys"].str.len() // 8)[:-1]
+        out = rows[["chunk", "bucket"]].assign(**{
+            name: [_small(x) for x in np.split(total[at], ends)] for name, total in zip(("every", "target"), sums, strict=True)})
+        # The bucket's share of the corpus totals stands in its first row.
+        for name, value in zip(("n_every", "n_target", "n_distinct"), (*(x[is_word].sum() for x in sums), is_word.sum()),
+                               strict=True):
+            out[name] = np.where(np.arange(len(out)) == 0, value, 0)
+        return out
+
+    counts = texts.groupBy("chunk").applyInPandas(
+        count, "chunk int, bucket int, keys binary, every binary, target binary").groupBy("bucket").applyInPandas(
+        add, "chunk int, bucket int, every binary, target binary, n_every long, n_target long, n_distinct long").checkpoint()
+    totals = [n or 0 for n in counts.agg(F.sum("n_every"), F.sum("n_target"), F.sum("n_distinct")).first()]
+
+    def score(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        own = [expressions(x) for x in rows["text"]]
+        keys, at = np.unique(np.concatenate(own), return_inverse=True)
+        order, found = _in_buckets(keys, chunks)[0], found.sort_values("bucket")
+        means = []
+        for name, total in (("target", totals[1]), ("every", totals[0])):
+            corpus = np.empty(len(keys))
+            corpus[order] = _counts(found[name])
+            parts = np.split(corpus[at], np.cumsum([len(x) for x in own])[:-1])
+            words = [(len(x) + 1) // 2 for x in parts]
+            means.append([losses(x[:n], x[n:], total, totals[2]).mean() if n else None
+                          for x, n in zip(parts, words, strict=True)])
+        return pd.DataFrame({"doc_id": rows["doc_id"], "n_words": words, "target_loss": means[0], "background_loss": means[1]})
+
+    return texts.groupBy("chunk").cogroup(counts.select("chunk", "bucket", "every", "target").groupBy("chunk")).applyInPandas(
+        lambda rows, found: score(rows, found) if len(rows) else pd.DataFrame(columns=_SCORED),
+        "doc_id long, n_words long, target_loss double, background_loss double").withColumn(
         "difference", F.col("target_loss") - F.col("background_loss"))
+
+
+_SCORED = ["doc_id", "n_words", "target_loss", "background_loss"]

@@ -4,6 +4,7 @@ made up for the test: nulls, empty texts, repeated rows, ties and extra columns
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -174,6 +175,22 @@ def test_domain_scores_favour_the_target(spark, documents, empty):
     assert domain_scoring.score_domain(empty, empty).count() == 0
 
 
+def test_domain_losses_equal_plain_counts(documents):
+    words = {r["doc_id"]: (r["text"] or "").encode().lower().split() for r in documents.collect()}
+    wanted = {i for i in words if i % 2}
+    vocabulary = len({w for own in words.values() for w in own})
+    got = by_id(domain_scoring.score_domain(documents, documents.filter("doc_id % 2 = 1")))
+    assert got.keys() == words.keys()
+    for column, members in (("target_loss", wanted), ("background_loss", words.keys())):
+        single = Counter(w for i in members for w in words[i])
+        double = Counter(pair for i in members for pair in zip(words[i], words[i][1:]))
+        for i, own in words.items():
+            share = [(single[w] + 1) / (single.total() + vocabulary) for w in own]
+            likely = share[:1] + [(double[a, b] + 20 * p) / (single[a] + 20) for a, b, p in zip(own, own[1:], share[1:])]
+            assert got[i]["n_words"] == len(own)
+            assert got[i][column] == (pytest.approx(-np.log(likely).mean()) if own else None)
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)
