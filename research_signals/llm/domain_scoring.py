@@ -7,7 +7,9 @@ like the target.
 
 Every word and word pair of the corpus is counted, so the counts grow with it and stay on
 the executors: documents are dealt into chunks, a chunk sends each of its expressions once
-with its own counts, and gets back the counts of the corpus for those and no others.
+with its own counts, and gets back the counts of the corpus for those and no others. Keys
+travel with 48 bits, so that about one pair in 30,000 is counted with another when there are
+ten billion of them.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from research_signals.llm import exchange
+from research_signals.llm.substring_dedup import lengthened, shortened
 from research_signals.llm.words import sequence_keys, word_keys
-from research_signals.workspace import shared_dir
 
 BACKOFF = 20.0
 _PAIR = np.uint64(1)
@@ -43,11 +45,11 @@ def losses(words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int) ->
     return -np.log(likely)
 
 
-def _in_buckets(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts distinct keys by bucket, the buckets present and where each begins."""
-    bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
+def _in_buckets(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys by bucket, and where each bucket but the first begins."""
+    bucket = ((keys >> np.uint64(16)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    return order, *np.unique(bucket[order], return_index=True)
+    return order, np.searchsorted(bucket[order], np.arange(1, buckets))
 
 
 def _small(counts: np.ndarray) -> bytes:
@@ -66,9 +68,7 @@ def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     Losses are means per word. A text without words has null losses. Without any wanted
     documents all words of the vocabulary are equally likely under the target.
     """
-    spark = documents.sparkSession
-    shared_dir(spark)
-    chunks = exchange.chunk_count(spark)
+    chunks = exchange.chunk_count(documents.sparkSession)
     marks = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True))
     texts = exchange.with_chunk(documents.select("doc_id", "text").join(marks, "doc_id", "left").select(
         "doc_id", "text", F.coalesce("wanted", F.lit(False)).alias("wanted")), chunks)
@@ -77,49 +77,44 @@ def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         own = [expressions(x) for x in rows["text"]]
         keys, at = np.unique(np.concatenate(own), return_inverse=True)
         target = np.repeat(rows["wanted"].to_numpy(bool), [len(x) for x in own])
-        order, present, starts = _in_buckets(keys, chunks)
-        parts = [np.split(x[order], starts[1:]) if len(present) else [] for x in (
+        order, starts = _in_buckets(keys, chunks)
+        parts = [np.split(x[order], starts) for x in (
             keys, np.bincount(at, minlength=len(keys)), np.bincount(at[target], minlength=len(keys)))]
-        return pd.DataFrame({
-            "chunk": rows["chunk"].iloc[0], "bucket": present.astype(np.int32), "keys": [x.tobytes() for x in parts[0]],
+        return pd.DataFrame({  # a row for every bucket, as each answers with its share of the totals
+            "chunk": rows["chunk"].iloc[0], "bucket": np.arange(chunks), "keys": [shortened(x) for x in parts[0]],
             "every": [_small(x) for x in parts[1]], "target": [_small(x) for x in parts[2]]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, at = np.unique(exchange.unpacked(rows["keys"]), return_inverse=True)
+        keys, at = np.unique(lengthened(b"".join(rows["keys"])), return_inverse=True)
         sums = []
         for name in ("every", "target"):
             sums.append(np.zeros(len(keys), np.int64))
             np.add.at(sums[-1], at, _counts(rows[name]))
         is_word = keys & _PAIR == 0
-        ends = np.cumsum(rows["keys"].str.len() // 8)[:-1]
+        ends = np.cumsum(rows["keys"].str.len() // 6)[:-1]
         out = rows[["chunk", "bucket"]].assign(**{
             name: [_small(x) for x in np.split(total[at], ends)] for name, total in zip(("every", "target"), sums, strict=True)})
-        # The bucket's share of the corpus totals stands in its first row.
-        for name, value in zip(("n_every", "n_target", "n_distinct"), (*(x[is_word].sum() for x in sums), is_word.sum()),
-                               strict=True):
-            out[name] = np.where(np.arange(len(out)) == 0, value, 0)
-        return out
+        return out.assign(n_every=sums[0][is_word].sum(), n_target=sums[1][is_word].sum(), n_distinct=is_word.sum())
 
     counts = texts.groupBy("chunk").applyInPandas(
         count, "chunk int, bucket int, keys binary, every binary, target binary").groupBy("bucket").applyInPandas(
-        add, "chunk int, bucket int, every binary, target binary, n_every long, n_target long, n_distinct long").checkpoint()
-    totals = [n or 0 for n in counts.agg(F.sum("n_every"), F.sum("n_target"), F.sum("n_distinct")).first()]
+        add, "chunk int, bucket int, every binary, target binary, n_every long, n_target long, n_distinct long")
 
     def score(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         own = [expressions(x) for x in rows["text"]]
         keys, at = np.unique(np.concatenate(own), return_inverse=True)
         order, found = _in_buckets(keys, chunks)[0], found.sort_values("bucket")
         means = []
-        for name, total in (("target", totals[1]), ("every", totals[0])):
+        for name in ("target", "every"):
             corpus = np.empty(len(keys))
             corpus[order] = _counts(found[name])
             parts = np.split(corpus[at], np.cumsum([len(x) for x in own])[:-1])
             words = [(len(x) + 1) // 2 for x in parts]
-            means.append([losses(x[:n], x[n:], total, totals[2]).mean() if n else None
+            means.append([losses(x[:n], x[n:], found[f"n_{name}"].sum(), found["n_distinct"].sum()).mean() if n else None
                           for x, n in zip(parts, words, strict=True)])
         return pd.DataFrame({"doc_id": rows["doc_id"], "n_words": words, "target_loss": means[0], "background_loss": means[1]})
 
-    return texts.groupBy("chunk").cogroup(counts.select("chunk", "bucket", "every", "target").groupBy("chunk")).applyInPandas(
+    return texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(
         lambda rows, found: score(rows, found) if len(rows) else pd.DataFrame(columns=_SCORED),
         "doc_id long, n_words long, target_loss double, background_loss double").withColumn(
         "difference", F.col("target_loss") - F.col("background_loss"))
