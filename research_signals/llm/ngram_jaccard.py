@@ -17,8 +17,10 @@ sides may not exceed the difference that a link allows. First every signature pr
 links to one centre, the set that has it earliest; the links found join most sets of a
 group. Only sets that are still in different components are then compared with each
 other, which loses no link that could join two components and doesn't compare all pairs
-of a large group of near copies. Candidates pass a filter by counts of shingles per hash
-bucket, whose smaller values bound the intersection, and are verified on whole sets.
+of a large group of near copies. They are compared inside the tasks that hold their lists,
+by counts of shingles per hash bucket, whose smaller values bound the intersection. So sets
+that are alike, but not enough to link, make no rows however many they are. What passes is
+verified on whole sets.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ from research_signals.workspace import shared_dir
 FREQUENCY_SLOTS = 1 << 21
 WANTED_SLOTS = 1 << 22
 PROFILE_BUCKETS = 128
+LIST_ROWS = 2048
 _LEVEL_BITS = np.uint64(6)
 
 
@@ -153,24 +156,21 @@ def group_similar_documents(documents: DataFrame, shingle_words: int = 5, percen
         lambda rows, found: listed(rows, found) if len(rows) and len(found) else pd.DataFrame(columns=_LISTED),
         "signature long, doc_id long, n long, at long").checkpoint()
 
-    may_link = _may_link(percent)
-    member = F.struct("doc_id", "n", "at")
     centres = lists.groupBy("signature").agg(
         F.min(F.struct("at", F.xxhash64("doc_id"), "doc_id", "n")).alias("b")).checkpoint()
-    proposed = lists.select("signature", member.alias("a")).join(centres, "signature").filter(may_link)
+    may_link = _may_link(F.col("n"), F.col("at"), F.col("b.n"), F.col("b.at"), percent)
+    proposed = lists.join(centres, "signature").filter(may_link & (F.col("doc_id") != F.col("b.doc_id"))).select(
+        F.col("doc_id").alias("a"), F.col("b.doc_id").alias("b"))
     nodes = lists.select(F.col("doc_id").alias("node")).distinct().checkpoint()
     links = _verified(proposed, sets, texts, shingle_words, percent)
     groups = connected_components(nodes, links).checkpoint()
 
     labelled = lists.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    apart = labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_lists = labelled.join(apart.filter("low < high").checkpoint(), "signature").select(
-        "signature", "component", member.alias("a")).checkpoint()
-    # Of two linked sets, at least one has the first common signature early.
-    early = open_lists.filter(F.col("a.at") * (100 + percent) <= F.col("a.n") * (100 - percent)).select(
-        "signature", F.col("component").alias("other"), F.col("a").alias("b"))
-    rest = open_lists.join(early, "signature").filter("component <> other").filter(may_link)
-    more = _verified(rest, sets, texts, shingle_words, percent)
+    apart = labelled.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+    open_lists = labelled.join(apart.filter("low < high").select("signature", "size").checkpoint(), "signature").join(
+        sets.select("doc_id", "profile"), "doc_id")
+    more = _verified(_close_pairs(open_lists, chunks, percent), sets, texts, shingle_words, percent)
     if not more.isEmpty():
         groups = connected_components(nodes, links.union(more))
 
@@ -183,30 +183,71 @@ def group_similar_documents(documents: DataFrame, shingle_words: int = 5, percen
 _LISTED = ["signature", "doc_id", "n", "at"]
 
 
-def _may_link(percent: int):
-    """Whether two sets of these sizes may link if this is their first common signature."""
-    alike = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
-    apart = (F.col("a.at") + F.col("b.at")) * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
-    return alike & apart & (F.col("a.doc_id") != F.col("b.doc_id"))
+def _may_link(n, at, m, to, percent: int):
+    """Whether sets of n and m shingles may link if their first common signature has `at` and
+    `to` shingles before it; of columns or of arrays."""
+    alike = (n * 100 >= m * percent) & (m * 100 >= n * percent)
+    return alike & ((at + to) * (100 + percent) <= (n + m) * (100 - percent))
 
 
 def _similar(both: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     return 100 * both >= percent * (left + right - both)
 
 
+def _profiles(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, PROFILE_BUCKETS)
+
+
+def _may_be_similar(x: np.ndarray, y: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these profiles and sizes can have a large enough intersection."""
+    least = np.minimum(x, y)
+    return _similar(least.sum(1, dtype=np.int64), n, m, percent) | (least == 255).any(1)
+
+
+def _close_pairs(lists: DataFrame, chunks: int, percent: int) -> DataFrame:
+    """(a, b): sets of different components that share a signature and may be similar enough,
+    from `lists` (signature, size, component, doc_id, n, at, profile).
+
+    A task compares many short lists. A long one is cut into blocks, and each pair of its
+    blocks is a task of its own.
+    """
+    blocks = F.ceil(F.col("size") / LIST_ROWS)
+    dealt = lists.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).withColumns({
+            "task": F.when(blocks == 1, F.pmod("signature", F.lit(chunks))).otherwise(F.col("signature")),
+            "low": F.least("own", "other"), "high": F.greatest("own", "other")})
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("signature")
+        signature, component, ids, n, at, own = (
+            rows[c].to_numpy() for c in ("signature", "component", "doc_id", "n", "at", "own"))
+        profiles, between = _profiles(rows["profile"]), rows["low"].iloc[0] != rows["high"].iloc[0]
+        first, step, found = np.arange(len(rows)), 0, []
+        while len(first):  # every row with the one `step` rows further on in its list
+            step += 1
+            first = first[first + step < len(rows)]
+            first = first[signature[first] == signature[first + step]]
+            a, b = first, first + step
+            good = (component[a] != component[b]) & _may_link(n[a], at[a], n[b], at[b], percent)
+            if between:  # pairs within a block have a task of their own
+                good &= own[a] != own[b]
+            a, b = a[good], b[good]
+            good = _may_be_similar(profiles[a], profiles[b], n[a], n[b], percent)
+            found.append(np.column_stack([ids[a[good]], ids[b[good]]]))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
+
+    return dealt.groupBy("task", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int,
               percent: int) -> DataFrame:
-    """The distinct pairs (a, b) among the candidates whose whole sets are similar enough."""
-    pairs = candidates.select(F.least("a.doc_id", "b.doc_id").alias("a"),
-                              F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+    """The distinct pairs among the candidates (a, b) whose whole sets are similar enough."""
+    pairs = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[side]), np.uint8).reshape(-1, PROFILE_BUCKETS)
-                    for side in ("left", "right"))
-            least = np.minimum(x, y)
-            good = _similar(least.sum(1, dtype=np.int64), batch["n"].to_numpy(), batch["m"].to_numpy(), percent)
-            yield batch.loc[good | (least == 255).any(1), ["a", "b"]]
+            x, y = _profiles(batch["left"]), _profiles(batch["right"])
+            yield batch.loc[_may_be_similar(x, y, batch["n"].to_numpy(), batch["m"].to_numpy(), percent), ["a", "b"]]
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
