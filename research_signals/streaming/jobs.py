@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from research_signals import presets, schemas
 from research_signals.functions.text import searchable_text, contains_any
-from research_signals.functions.timestamps import utc_date, utc_hour, utc_month
+from research_signals.functions.timestamps import utc_date, utc_hour
 from research_signals.operators.topics import topic_long
 from research_signals.plans.ingest import papers_from_parsed, repos_from_parsed
 from research_signals.sources import feeds
@@ -39,9 +39,9 @@ def _run(stream_df: DataFrame, checkpoint: str, process, output_mode: str = "upd
     return query
 
 
-def _upserting(sink: str, keys: list[str], partition=None):
+def _upserting(sink: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, batch_id, sink, keys, partition)
+        upsert_by_key(batch, batch_id, sink)
     return process
 
 
@@ -52,9 +52,8 @@ def daily_repo_stars(spark: SparkSession, source: str, sink: str, checkpoint: st
     rows = read_stream(spark, source, schemas.RAW_REPOS, max_files_per_trigger)
     agg = rows.filter(F.col("id") != "").groupBy("id", utc_date(F.col("ingested_at")).alias("day")).agg(
         F.max("stargazers_count").alias("max_stars"), F.count(F.lit(1)).alias("n_snapshots"))
-    # Partitioned by month: a micro-batch rewrites only the months it brings snapshots for.
-    _run(agg, checkpoint, _upserting(sink, ["id", "day"], F.trunc(F.col("day"), "month")), trigger=trigger)
-    return read_keyed(spark, sink, ["id", "day", "max_stars", "n_snapshots"])
+    _run(agg, checkpoint, _upserting(sink), trigger=trigger)
+    return read_keyed(spark, sink, ["id", "day"], ["max_stars", "n_snapshots"])
 
 
 def repo_latest(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -69,8 +68,8 @@ def repo_latest(spark: SparkSession, source: str, sink: str, checkpoint: str,
     agg = rows.filter(F.col("id") != "").groupBy("id").agg(
         latest.alias("l"), F.count(F.lit(1)).alias("n_snapshots")).select(
         "id", F.col("l.t").alias("last_at"), F.col("l.s").alias("stars"), "n_snapshots")
-    _run(agg, checkpoint, _upserting(sink, ["id"]), trigger=trigger)
-    return read_keyed(spark, sink, ["id", "last_at", "stars", "n_snapshots"])
+    _run(agg, checkpoint, _upserting(sink), trigger=trigger)
+    return read_keyed(spark, sink, ["id"], ["last_at", "stars", "n_snapshots"])
 
 
 def topic_counts_hourly(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -81,10 +80,8 @@ def topic_counts_hourly(spark: SparkSession, source: str, sink: str, checkpoint:
     long = topic_long(docs, ["ingested_at"])
     agg = long.groupBy(utc_hour(F.col("ingested_at")).alias("window_start"), "topic").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    # Partitioned by UTC month of the hour: a micro-batch rewrites only the months it touches.
-    _run(agg, checkpoint, _upserting(sink, ["window_start", "topic"], utc_month(F.col("window_start"))),
-         trigger=trigger)
-    return read_keyed(spark, sink, ["window_start", "topic", "n_rows"])
+    _run(agg, checkpoint, _upserting(sink), trigger=trigger)
+    return read_keyed(spark, sink, ["window_start", "topic"], ["n_rows"])
 
 
 def focus_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -109,10 +106,10 @@ def focus_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str,
     first = F.min(F.struct(F.col("ingested_at").alias("t"), F.col("source").alias("s")))
     agg = kept.groupBy("doc_id").agg(first.alias("f")).select(
         "doc_id", F.col("f.s").alias("source"), F.col("f.t").alias("first_at"))
-    _run(agg, f"{checkpoint}/table", _upserting(sink, ["doc_id"]), trigger=trigger)
+    _run(agg, f"{checkpoint}/table", _upserting(sink), trigger=trigger)
     if (trigger or {"availableNow": True}).get("availableNow"):
         log_query.awaitTermination()
-    return read_keyed(spark, sink, ["doc_id", "source", "first_at"])
+    return read_keyed(spark, sink, ["doc_id"], ["source", "first_at"])
 
 
 def read_alert_log(spark: SparkSession, sink: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from research_signals import jobs
 from research_signals.streaming import jobs as streams
+from research_signals.streaming.sinks import read_keyed, upsert_by_key
 from tests.compare import canon
 
 
@@ -134,3 +135,16 @@ def test_dedupe_and_ingest_streams(spark, request, where):
     assert papers.count() == jobs.parse_paper_feed(spark, base).count()
     repos = spark.read.parquet(f"{work}/ingest/raw/github")
     assert repos.count() == jobs.parse_repo_search(spark, base).count()
+
+
+def test_keyed_rows_replace_earlier_ones_without_a_rewrite(spark):
+    sink = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    files = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(sink) for f in fs}
+    rows = lambda *r: spark.createDataFrame(r, "k string, n int")
+    os.makedirs(f"{sink}/batch=0/attempt=a0")  # what a failed first write leaves
+    upsert_by_key(rows(("a", 1), ("b", 1), (None, 1)), 0, sink)
+    before = files()
+    for batch_id in (9, 10, 10):  # the last is replayed
+        upsert_by_key(rows(("a", batch_id), (None, None)), batch_id, sink)
+    assert before.items() <= files().items()
+    assert {r["k"]: r["n"] for r in read_keyed(spark, sink, ["k"], ["n"]).collect()} == {"a": 10, "b": 1, None: None}
