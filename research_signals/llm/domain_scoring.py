@@ -5,6 +5,11 @@ the texts that are wanted, and a background model of all texts. A document's sco
 mean over its words of the target loss less the background loss: the lower, the more it is
 like the target.
 
+A document's own words are left out of the counts that score it, so that members of the
+target and other documents are scored alike; a copy under another id is another document.
+A model of more text also finds more of any text's words likely, so the background loss is
+the one to expect from as many words as the target has.
+
 Every word and word pair of the corpus is counted, so the counts grow with it and stay on
 the executors: documents are dealt into chunks, a chunk sends each of its expressions once
 with its own counts, and gets back the counts of the corpus for those and no others. Keys
@@ -36,13 +41,21 @@ def expressions(text: str | None) -> np.ndarray:
     return np.concatenate([keys & ~_PAIR, sequence_keys(keys, 2) | _PAIR])
 
 
-def losses(words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+def losses(words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int, share: float = 1.0) -> np.ndarray:
     """Negative log-likelihood of each word given the one before, from the counts of a text's
     words and pairs; it falls back on the word's own share, in which every word of the
-    vocabulary counts once more."""
-    likely = (words + 1) / (total + vocabulary)
-    likely[1:] = (pairs + BACKOFF * likely[1:]) / (words[:-1] + BACKOFF)
-    return -np.log(likely)
+    vocabulary counts once more. With a `share` below 1 it is the loss to expect from a model
+    of that share of the counted words, drawn at random: an expression is either missing
+    there or has the mean count of the draws that hold it."""
+
+    def expected_log(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+        held = 1 - (1 - share) ** counts
+        mean = np.divide(share * counts, held, out=np.ones(len(counts)), where=held > 0)
+        return (1 - held) * np.log(added) + held * np.log(mean + added)
+
+    likely = expected_log(words, 1.0) - np.log(share * total + vocabulary)
+    likely[1:] = expected_log(pairs, BACKOFF * np.exp(likely[1:])) - np.log(share * words[:-1] + BACKOFF)
+    return -likely
 
 
 def _in_buckets(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +78,8 @@ def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, difference) for every row of
     `documents` (doc_id, text); `wanted` (doc_id) names the documents of the target.
 
-    Losses are means per word. A text without words has null losses. Without any wanted
-    documents all words of the vocabulary are equally likely under the target.
+    Losses are means per word. A text without words has null losses. Without any other wanted
+    documents all words of the vocabulary are equally likely under both models.
     """
     chunks = exchange.chunk_count(documents.sparkSession)
     marks = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True))
@@ -104,15 +117,21 @@ def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         own = [expressions(x) for x in rows["text"]]
         keys, at = np.unique(np.concatenate(own), return_inverse=True)
         order, found = _in_buckets(keys, chunks)[0], found.sort_values("bucket")
-        means = []
-        for name in ("target", "every"):
-            corpus = np.empty(len(keys))
-            corpus[order] = _counts(found[name])
-            parts = np.split(corpus[at], np.cumsum([len(x) for x in own])[:-1])
-            words = [(len(x) + 1) // 2 for x in parts]
-            means.append([losses(x[:n], x[n:], found[f"n_{name}"].sum(), found["n_distinct"].sum()).mean() if n else None
-                          for x, n in zip(parts, words, strict=True)])
-        return pd.DataFrame({"doc_id": rows["doc_id"], "n_words": words, "target_loss": means[0], "background_loss": means[1]})
+        every, target = np.empty(len(keys)), np.empty(len(keys))
+        every[order], target[order] = _counts(found["every"]), _counts(found["target"])
+        n_every, n_target, vocabulary = (found[x].sum() for x in ("n_every", "n_target", "n_distinct"))
+        scored, texts_at = [], np.split(at, np.cumsum([len(x) for x in own])[:-1])
+        for doc_id, wanted, x in zip(rows["doc_id"], rows["wanted"], texts_at, strict=True):
+            n = (len(x) + 1) // 2
+            if not n:
+                scored.append((doc_id, 0, None, None))
+                continue
+            _, place, times = np.unique(x, return_inverse=True, return_counts=True)
+            others, alike = every[x] - times[place], target[x] - times[place] * wanted
+            n_others, n_alike = n_every - n, n_target - n * wanted
+            scored.append((doc_id, n, losses(alike[:n], alike[n:], n_alike, vocabulary).mean(),
+                           losses(others[:n], others[n:], n_others, vocabulary, n_alike / max(n_others, 1)).mean()))
+        return pd.DataFrame(scored, columns=_SCORED)
 
     return texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(
         lambda rows, found: score(rows, found) if len(rows) else pd.DataFrame(columns=_SCORED),

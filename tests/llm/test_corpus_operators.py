@@ -175,20 +175,49 @@ def test_domain_scores_favour_the_target(spark, documents, empty):
     assert domain_scoring.score_domain(empty, empty).count() == 0
 
 
-def test_domain_losses_equal_plain_counts(documents):
+def test_domain_losses_equal_counts_of_the_other_documents(documents):
     words = {r["doc_id"]: (r["text"] or "").encode().lower().split() for r in documents.collect()}
     wanted = {i for i in words if i % 2}
     vocabulary = len({w for own in words.values() for w in own})
     got = by_id(domain_scoring.score_domain(documents, documents.filter("doc_id % 2 = 1")))
     assert got.keys() == words.keys()
-    for column, members in (("target_loss", wanted), ("background_loss", words.keys())):
-        single = Counter(w for i in members for w in words[i])
-        double = Counter(pair for i in members for pair in zip(words[i], words[i][1:]))
-        for i, own in words.items():
-            share = [(single[w] + 1) / (single.total() + vocabulary) for w in own]
-            likely = share[:1] + [(double[a, b] + 20 * p) / (single[a] + 20) for a, b, p in zip(own, own[1:], share[1:])]
-            assert got[i]["n_words"] == len(own)
-            assert got[i][column] == (pytest.approx(-np.log(likely).mean()) if own else None)
+    single = {i: Counter(own) for i, own in words.items()}
+    double = {i: Counter(zip(own, own[1:])) for i, own in words.items()}
+    sums = {members: [sum((x[i] for i in words if i in wanted or members == "all"), Counter()) for x in (single, double)]
+            for members in ("wanted", "all")}
+
+    def expected_log(count, added, share):
+        missing = (1 - share) ** count
+        return np.log(added) if not count else missing * np.log(added) + (1 - missing) * np.log(
+            share * count / (1 - missing) + added)
+
+    for i, own in words.items():
+        assert got[i]["n_words"] == len(own)
+        size = {k: sums[k][0].total() - len(own) * (k == "all" or i in wanted) for k in sums}
+        for column, members, share in (("target_loss", "wanted", 1), ("background_loss", "all", size["wanted"] / size["all"])):
+            one, two = (x - y[i] if members == "all" or i in wanted else x for x, y in zip(sums[members], (single, double)))
+            logs = [expected_log(one[w], 1, share) - np.log(share * size[members] + vocabulary) for w in own]
+            logs[1:] = [expected_log(two[a, b], 20 * np.exp(p), share) - np.log(share * one[a] + 20)
+                        for a, b, p in zip(own, own[1:], logs[1:])]
+            assert got[i][column] == (pytest.approx(-np.mean(logs)) if own else None)
+
+
+def test_domain_scores_rank_held_out_documents_like_members(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):  # made-up texts: a third are good, and each has words that no other has
+        common = [f"{'good' if i % 3 == 0 else 'other'}{int(rng.paretovariate(0.7)) % 400}" for _ in range(60)]
+        words = common + [f"shared{rng.randrange(50)}" for _ in range(20)] + [f"own{i}x{j}" for j in range(20)]
+        rng.shuffle(words)
+        rows.append((i, " ".join(words)))
+    rows.append((999, " ".join(f"new{j}" for j in range(80))))
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {i: r["difference"] for i, r in by_id(domain_scoring.score_domain(data, data.filter("doc_id % 6 = 0"))).items()}
+    members, held_out, others = ([got[i] for i in range(300) if test(i)] for test in (
+        lambda i: i % 6 == 0, lambda i: i % 6 == 3, lambda i: i % 3))
+    assert 0.3 < np.mean([a < b for a in members for b in held_out]) < 0.7
+    assert max(held_out) < min(others)
+    assert got[999] == pytest.approx(0, abs=1e-9)  # words that neither model knows tell nothing
 
 
 @pytest.fixture(scope="module")
