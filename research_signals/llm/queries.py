@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from research_signals.llm import (
+    benchmark_matches,
     domain_scoring,
     ngram_jaccard,
     packing,
@@ -20,6 +21,7 @@ from research_signals.llm import (
     toxicity,
     vector_dedup,
     vector_search,
+    whitening,
 )
 from research_signals.tables import scan_parquet, table_path
 from research_signals.workspace import run_dir
@@ -102,3 +104,31 @@ def token_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     own = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("n_tokens").over(own), F.lit(0))
     return found.join(files, "file").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of the benchmark, and a hash of
+    the ids of the items found."""
+    found = benchmark_matches.find_matches(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names.cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector along the 32 strongest components, with its squared distance from the mean,
+    in whole numbers. Entries become whole numbers, 64 to a unit, so that the sums are exact."""
+    vectors = whitening.finite_vectors(_table(spark, sf_dir, "embeddings")).select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000).alias("embedding"))
+    model = whitening.fit_whitening(vectors, most=32)
+    n, sums, explained, error = (0, [], [], None) if model is None else (
+        model.count, model.sums.astype(int).tolist(), model.explained.tolist(), model.identity_error)
+    apart = F.zip_with("embedding", F.array(*map(F.lit, sums)).cast("array<long>"),
+                       lambda x, total: F.lit(n).cast("long") * x - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda done, x: F.try_add(done, F.try_multiply(x, x)))
+    return whitening.whiten(vectors, model).select(
+        "vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), "at").alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"))

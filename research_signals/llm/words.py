@@ -38,7 +38,9 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def _encoded(text: str | None) -> bytes:
+def _encoded(text: str | bytes | None) -> bytes:
+    if isinstance(text, bytes):
+        return text
     return b"" if text is None else text.encode("utf-8", "surrogatepass")
 
 
@@ -64,7 +66,7 @@ def _block_keys(data: bytes, values: np.ndarray, stem: int | None) -> np.ndarray
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_keys(text: str | None, lower: bool = False, stem: int | None = None) -> np.ndarray:
+def word_keys(text: str | bytes | None, lower: bool = False, stem: int | None = None) -> np.ndarray:
     """One unsigned 64-bit key per word of the text, equal for equal words; `lower` maps
     A-Z to a-z and nothing else, `stem` keeps only the first bytes of each word. Very long texts are read in blocks of whole words."""
     data, values = _encoded(text), _LOWERED if lower else _AS_WRITTEN
