@@ -82,14 +82,13 @@ def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     documents all words of the vocabulary are equally likely under both models.
     """
     chunks = exchange.chunk_count(documents.sparkSession)
-    marks = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True))
-    texts = exchange.with_chunk(documents.select("doc_id", "text").join(marks, "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("wanted", F.lit(False)).alias("wanted")), chunks)
+    texts = exchange.with_chunk(documents.select("doc_id", "text"), chunks)
+    marks = exchange.with_chunk(wanted.select("doc_id"), chunks)
 
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
+    def count(rows: pd.DataFrame, marked: pd.DataFrame) -> pd.DataFrame:
         own = [expressions(x) for x in rows["text"]]
         keys, at = np.unique(np.concatenate(own), return_inverse=True)
-        target = np.repeat(rows["wanted"].to_numpy(bool), [len(x) for x in own])
+        target = np.repeat(rows["doc_id"].isin(marked.get("doc_id", [])).to_numpy(), [len(x) for x in own])
         order, starts = _in_buckets(keys, chunks)
         parts = [np.split(x[order], starts) for x in (
             keys, np.bincount(at, minlength=len(keys)), np.bincount(at[target], minlength=len(keys)))]
@@ -109,11 +108,17 @@ def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             name: [_small(x) for x in np.split(total[at], ends)] for name, total in zip(("every", "target"), sums, strict=True)})
         return out.assign(n_every=sums[0][is_word].sum(), n_target=sums[1][is_word].sum(), n_distinct=is_word.sum())
 
-    counts = texts.groupBy("chunk").applyInPandas(
-        count, "chunk int, bucket int, keys binary, every binary, target binary").groupBy("bucket").applyInPandas(
+    counts = texts.groupBy("chunk").cogroup(marks.groupBy("chunk")).applyInPandas(
+        lambda rows, marked: count(rows, marked) if len(rows) else pd.DataFrame(columns=_COUNTED),
+        "chunk int, bucket int, keys binary, every binary, target binary").groupBy("bucket").applyInPandas(
         add, "chunk int, bucket int, every binary, target binary, n_every long, n_target long, n_distinct long")
+    marks = marks.groupBy("chunk").applyInPandas(  # they come to the texts with the counts, as a bucket of their own
+        lambda rows: rows[["chunk"]].head(1).assign(bucket=-1, every=[rows["doc_id"].to_numpy(np.int64).tobytes()]),
+        "chunk int, bucket int, every binary")
 
     def score(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        marked = exchange.unpacked(found["every"][found["bucket"] < 0], np.int64)
+        found = found[found["bucket"] >= 0]
         own = [expressions(x) for x in rows["text"]]
         keys, at = np.unique(np.concatenate(own), return_inverse=True)
         order, found = _in_buckets(keys, chunks)[0], found.sort_values("bucket")
@@ -121,7 +126,7 @@ def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         every[order], target[order] = _counts(found["every"]), _counts(found["target"])
         n_every, n_target, vocabulary = (found[x].sum() for x in ("n_every", "n_target", "n_distinct"))
         scored, texts_at = [], np.split(at, np.cumsum([len(x) for x in own])[:-1])
-        for doc_id, wanted, x in zip(rows["doc_id"], rows["wanted"], texts_at, strict=True):
+        for doc_id, wanted, x in zip(rows["doc_id"], rows["doc_id"].isin(marked), texts_at, strict=True):
             n = (len(x) + 1) // 2
             if not n:
                 scored.append((doc_id, 0, None, None))
@@ -133,10 +138,12 @@ def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                            losses(others[:n], others[n:], n_others, vocabulary, n_alike / max(n_others, 1)).mean()))
         return pd.DataFrame(scored, columns=_SCORED)
 
-    return texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(
+    found = counts.unionByName(marks, allowMissingColumns=True)
+    return texts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInPandas(
         lambda rows, found: score(rows, found) if len(rows) else pd.DataFrame(columns=_SCORED),
         "doc_id long, n_words long, target_loss double, background_loss double").withColumn(
         "difference", F.col("target_loss") - F.col("background_loss"))
 
 
+_COUNTED = ["chunk", "bucket", "keys", "every", "target"]
 _SCORED = ["doc_id", "n_words", "target_loss", "background_loss"]

@@ -77,7 +77,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, keeps_spaces: bool, end_i
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordTokenizer(tokenizer, keeps_spaces)
-        for batch in batches:
+        for batch in (part.iloc[at:at + 2000] for part in batches for at in range(0, len(part), 2000)):
             rows = []
             for doc_id, ids in zip(batch["doc_id"], words.encode(batch["text"].tolist()), strict=True):
                 data = ids.astype("<u4").tobytes() + end_id.to_bytes(4, "little")

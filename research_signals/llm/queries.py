@@ -73,7 +73,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = _table(spark, sf_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = _table(spark, sf_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(documents, labels)
     return toxicity.score_toxicity(documents, model, "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -64,8 +64,8 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, keeps_space
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end = WordTokenizer(tokenizer, keeps_spaces), np.array([end_id], np.uint32)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
+            for at in range(0, len(batch), 2000):
+                part = batch.iloc[at:at + 2000]
                 yield pd.DataFrame({"record": [
                     frame(doc_id, np.concatenate([ids, end]))
                     for doc_id, ids in zip(part["doc_id"], words.encode(part["text"].tolist()), strict=True)]})

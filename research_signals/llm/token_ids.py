@@ -1,7 +1,9 @@
 """Token ids of texts by a tokenizer file of the `tokenizers` library.
 
-Tokenizers split a text at spaces before anything else, so each word is encoded once and
-its ids are remembered. Texts whose white space would make a difference are encoded whole.
+Tokenizers split a text at white space before anything else, so each distinct word of some
+texts is encoded only once. Words go to the library joined, as making a result for each of
+them takes longer than encoding it; how many bytes a token stands for tells where one ends.
+Words are told apart by 64-bit keys. Nothing is remembered from one call to the next.
 """
 
 from __future__ import annotations
@@ -12,37 +14,120 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 300_000
-_SPACE_RUN = re.compile(r" \s|\s ")
+from research_signals.llm.words import byte_keys, word_spans
+
+STEP_BYTES = 1 << 21
+JOINED_WORDS = 200
+_OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_SPACES = b" \t\n\v\f\r"
+
+
+def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The distinct numbers of both, rising."""
+    both = np.sort(np.concatenate([a, b]))
+    return both[np.diff(both, prepend=-1) > 0]
 
 
 class WordTokenizer:
-    """`keeps_spaces` says whether a space is part of the token after it (byte-level
-    vocabularies) or is dropped (vocabularies that mark the ends of words)."""
+    """`keeps_spaces` says whether white space is part of the tokens (byte-level vocabularies)
+    or is dropped (vocabularies that mark the ends of words)."""
 
     def __init__(self, path: str, keeps_spaces: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_spaces = keeps_spaces
-        self.known: dict[str, bytes] = {}
-
-    def _words(self, text: str) -> list[str]:
-        if not self.keeps_spaces:
-            return text.replace("\n", " ").split(" ")
-        if _SPACE_RUN.search(text):
-            return [text]
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes_of = np.zeros(max(vocabulary.values(), default=-1) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.bytes_of[number] = len(token.removesuffix("</w>"))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text, without special tokens; none for a null text."""
-        words = [self._words(text) if text else [] for text in texts]
-        new = {w for own in words for w in own} - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = {w for own in words for w in own}
-        new = list(new)
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) for own in words]
+        out, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size >= STEP_BYTES:
+                out += self._step(waiting)
+                waiting, size = [], 0
+        return out + self._step(waiting)
+
+    def _step(self, texts: list[str]) -> list[np.ndarray]:
+        whole = {}
+        for i, text in enumerate(texts):
+            if not text.isascii() and _OTHER_SPACE.search(text):
+                if self.keeps_spaces:  # runs of both kinds of white space don't come apart
+                    whole[i], texts[i] = text, ""
+                else:
+                    texts[i] = _OTHER_SPACE.sub(" ", text)
+        encoded = [text.encode() for text in texts]
+        data, last = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        starts, ends = self._words(data, last)
+        _, first, word = np.unique(byte_keys(data, starts, ends), return_index=True, return_inverse=True)
+        ids, begins = self._distinct([data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
+        sizes = np.diff(begins)[word]
+        after = np.concatenate([[0], np.cumsum(sizes)])
+        found = ids[np.repeat(begins[:-1][word] - after[:-1], sizes) + np.arange(after[-1])]
+        out = np.split(found, after[np.searchsorted(starts, last[1:-1])])[:len(texts)]
+        for i, encoding in zip(whole, self.tokenizer.encode_batch_fast(list(whole.values()), add_special_tokens=False), strict=True):
+            out[i] = np.array(encoding.ids, np.uint32)
+        return out
+
+    def _words(self, data: bytes, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words of texts laid end to end begin and end. If white space counts, a
+        word has all of it that stands before, and what ends a text is a word as well."""
+        starts, ends = word_spans(data)
+        inner = last[1:-1]
+        cut = np.searchsorted(starts, inner, "left")  # words that run across the end of a text
+        across = inner[(cut > 0) & (ends[np.maximum(cut - 1, 0)] > inner)] if len(starts) else inner[:0]
+        starts, ends = _merged(starts, across), _merged(ends, across)
+        if not self.keeps_spaces:
+            return starts, ends
+        edges = _merged(ends, last)
+        return edges[:-1], edges[1:]
+
+    def _distinct(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where those of each begin."""
+        if self.keeps_spaces:
+            alone = [i for i, w in enumerate(words) if w[0] not in _SPACES or w[-1] in _SPACES]
+        else:
+            alone = []
+        apart = set(alone)
+        joined = [i for i in range(len(words)) if i not in apart]
+        parts = [joined[at:at + JOINED_WORDS] for at in range(0, len(joined), JOINED_WORDS)]
+        found, counts = [np.empty(0, np.uint32)], np.zeros(len(words), np.int64)
+        order = []
+        between = b"" if self.keeps_spaces else b" "
+        texts = [between.join([words[i] for i in part]).decode() for part in parts]
+        for part, text, encoding in zip(parts, texts, self._encode(texts), strict=True):
+            ids = np.array(encoding.ids, np.uint32)
+            sizes = self._sizes(text, [words[i] for i in part])
+            ends = np.cumsum(self.bytes_of[ids])
+            at = np.searchsorted(ends, np.cumsum(sizes)) + 1
+            if len(sizes) != len(part) or not len(ids) or at[-1] != len(ids) or (ends[at - 1] != np.cumsum(sizes)).any():
+                alone += part  # a token stands for more or fewer bytes than it shows
+                continue
+            found.append(ids)
+            counts[part] = np.diff(at, prepend=0)
+            order += part
+        for i, encoding in zip(alone, self._encode([words[i].decode() for i in alone]), strict=True):
+            found.append(np.array(encoding.ids, np.uint32))
+            counts[i] = len(found[-1])
+            order.append(i)
+        ids, order = np.concatenate(found), np.array(order, np.int64)
+        begins = np.zeros(len(words) + 1, np.int64)
+        begins[1:] = np.cumsum(counts)
+        after = np.cumsum(counts[order])
+        place = np.repeat(begins[order] - after + counts[order], counts[order]) + np.arange(len(ids))
+        sorted_ids = np.empty_like(ids)
+        sorted_ids[place] = ids
+        return sorted_ids, begins
+
+    def _encode(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def _sizes(self, text: str, words: list[bytes]) -> np.ndarray:
+        """Bytes of each joined word as the tokenizer's own normaliser leaves it."""
+        if text.isascii() or self.tokenizer.normalizer is None:
+            return np.array([len(w) for w in words])
+        return np.array([len(w) for w in self.tokenizer.normalizer.normalize_str(text).encode().split(b" ")])

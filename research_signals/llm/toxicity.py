@@ -13,12 +13,13 @@ bounds what the driver holds and what is sent to the executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from research_signals.llm.words import word_keys
@@ -118,27 +119,37 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(x, -30, 30))))
 
 
-def fit_toxicity(labelled: DataFrame, most_per_class: int = 4000) -> ToxicityModel:
-    """A model of `labelled` (doc_id, text, toxic), toxic being 1 or 0; rows with another
-    label are left out. At most `most_per_class` rows of a class are used, chosen by a hash
-    of doc_id. Without any toxic or any ordinary rows the scores tell nothing apart."""
-    texts = []
-    for label in (1, 0):
-        sample = labelled.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-        texts.append([r["text"] for r in sample.select("text").limit(most_per_class).toLocalIterator()])
-    ratios = RatioModel.fit(texts[0][::2], texts[1][::2])
-    rest = [[ratios.evidence(x) for x in part[1::2]] for part in texts]
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most_per_class: int = 4000) -> ToxicityModel:
+    """A model of `documents` (doc_id, text) as `labels` (doc_id, toxic) marks them, toxic being
+    1 or 0; rows with another label, or of no document, are left out. At most `most_per_class`
+    documents of a class are used, chosen by a hash of doc_id before any text is read. Without
+    any toxic or any ordinary ones the scores tell nothing apart."""
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    known = labels.select("doc_id", "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
+    sample = reduce(DataFrame.unionByName, (
+        known.filter(F.col("toxic") == label).orderBy(order).limit(most_per_class) for label in (0, 1)))
+    found = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy(order)
+    texts = [], []
+    for row in found.select("toxic", "text").toLocalIterator():
+        texts[row["toxic"]].append(row["text"])
+    ratios = RatioModel.fit(texts[1][::2], texts[0][::2])
+    rest = [[ratios.evidence(x) for x in texts[label][1::2]] for label in (1, 0)]
     y = np.repeat([1.0, 0.0], [len(x) for x in rest])
     return ToxicityModel(ratios, *_logistic(np.array(rest[0] + rest[1]), y))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
-    """(doc_id, `column`) for every row of `documents` (doc_id, text). Texts without words,
-    and null texts, get the score of no evidence."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def toxicity_of(model: ToxicityModel, spark: SparkSession) -> Callable[[str], Column]:
+    """A column function: the score of each text of a column. Texts without words, and null
+    texts, get the score of no evidence."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(x) for x in texts], dtype=float)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], column: [shared.value.score(x) for x in batch["text"]]})
+    return score
 
-    return documents.select("doc_id", "text").mapInPandas(score, f"doc_id long, `{column}` double")
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """(doc_id, `column`) for every row of `documents` (doc_id, text)."""
+    return documents.select("doc_id", toxicity_of(model, documents.sparkSession)("text").alias(column))

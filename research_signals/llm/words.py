@@ -66,6 +66,11 @@ def _block_keys(data: bytes, values: np.ndarray, stem: int | None) -> np.ndarray
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
+def byte_keys(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Keys of the byte runs from `starts` to before `ends`; equal for equal runs."""
+    return span_keys(_RANDOM[np.frombuffer(data, np.uint8)], starts, ends)
+
+
 def word_keys(text: str | bytes | None, lower: bool = False, stem: int | None = None) -> np.ndarray:
     """One unsigned 64-bit key per word of the text, equal for equal words; `lower` maps
     A-Z to a-z and nothing else, `stem` keeps only the first bytes of each word. Very long texts are read in blocks of whole words."""

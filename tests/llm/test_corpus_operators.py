@@ -159,10 +159,10 @@ def test_toxicity_of_unseen_texts(spark, empty):
             words[rng.randrange(40)] = rng.choice(["vile", "vilest", "nasty", "nastier"])
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(data.filter("doc_id < 300"))
+    model = toxicity.fit_toxicity(data, data.filter("doc_id < 300"))
     scores = {r["doc_id"]: r["toxicity"] for r in toxicity.score_toxicity(data, model).collect()}
     assert np.mean([(scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)]) > 0.95
-    blank = toxicity.fit_toxicity(empty.withColumn("toxic", F.lit(1)))
+    blank = toxicity.fit_toxicity(empty, empty.withColumn("toxic", F.lit(1)))
     assert 0 <= blank.score(None) <= 1 and blank.score("any words") == blank.score("")
 
 
