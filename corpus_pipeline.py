@@ -19,10 +19,8 @@ from research_signals.workspace import run_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.5; the model learns from the table `labels`."""
-    labels = scan_parquet(spark, table_path(sf_dir, "labels")).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scores = toxicity.score_toxicity(docs, model)
-    return docs.join(scores.filter("toxicity >= 0.5").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    model = toxicity.fit_toxicity(docs, scan_parquet(spark, table_path(sf_dir, "labels")))
+    return docs.filter(toxicity.toxicity_of(model, spark)("text") < 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
