@@ -83,12 +83,12 @@ def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     chunks = exchange.chunk_count(documents.sparkSession)
     texts = exchange.with_chunk(documents.select("doc_id", "text"), chunks)
-    marks = exchange.with_chunk(wanted.select("doc_id"), chunks)
+    marks = exchange.with_chunk(wanted.select(F.col("doc_id").alias("wanted_id")), chunks, "wanted_id")
 
     def count(rows: pd.DataFrame, marked: pd.DataFrame) -> pd.DataFrame:
         own = [expressions(x) for x in rows["text"]]
         keys, at = np.unique(np.concatenate(own), return_inverse=True)
-        target = np.repeat(rows["doc_id"].isin(marked.get("doc_id", [])).to_numpy(), [len(x) for x in own])
+        target = np.repeat(rows["doc_id"].isin(marked.get("wanted_id", [])).to_numpy(), [len(x) for x in own])
         order, starts = _in_buckets(keys, chunks)
         parts = [np.split(x[order], starts) for x in (
             keys, np.bincount(at, minlength=len(keys)), np.bincount(at[target], minlength=len(keys)))]
@@ -113,7 +113,7 @@ def score_domain(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         "chunk int, bucket int, keys binary, every binary, target binary").groupBy("bucket").applyInPandas(
         add, "chunk int, bucket int, every binary, target binary, n_every long, n_target long, n_distinct long")
     marks = marks.groupBy("chunk").applyInPandas(  # they come to the texts with the counts, as a bucket of their own
-        lambda rows: rows[["chunk"]].head(1).assign(bucket=-1, every=[rows["doc_id"].to_numpy(np.int64).tobytes()]),
+        lambda rows: rows[["chunk"]].head(1).assign(bucket=-1, every=[rows["wanted_id"].to_numpy(np.int64).tobytes()]),
         "chunk int, bucket int, every binary")
 
     def score(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
