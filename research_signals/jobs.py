@@ -22,12 +22,15 @@ from research_signals.operators import (
     authors,
     counts,
     documents,
+    history,
     insights,
     keywords,
+    mentions,
     papers,
     quality,
     ranking,
     repos,
+    search,
     sketches,
     topics,
 )
@@ -37,6 +40,7 @@ from research_signals.streaming import jobs as streams
 from research_signals.tables import read_table, table_path
 from research_signals.tables import sink_parquet as sink_parquet_table
 
+SEARCH_EXAMPLE = "llm evaluation ai safety agents"
 KEYWORD_FILTER_EXAMPLE = ["RAG", "judge model", "tool use", "Ａgent"]
 REINGEST_START = dt.date(2025, 6, 1)
 REINGEST_END = dt.date(2025, 7, 1)
@@ -59,6 +63,10 @@ def _repos(spark, base_dir):
     return read_table(spark, base_dir, "repo_records")
 
 
+def _readmes(spark, base_dir):
+    return read_table(spark, base_dir, "repo_readmes")
+
+
 def _pages(spark, base_dir):
     """Landed pages. Every job deduplicates them by payload_id first, and that
     shuffle already spreads the payloads over the cores for parsing."""
@@ -144,6 +152,16 @@ def upsert_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return build.upsert_documents(spark, path, new_rows)
 
 
+def document_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's periods of equal title, body, tags and language across builds."""
+    return history.document_history(_docs(spark, base_dir))
+
+
+def search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 30 documents that fit an example query best, most relevant first."""
+    return search.search_documents(_docs(spark, base_dir), SEARCH_EXAMPLE, 30)
+
+
 def doc_id_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """doc_ids on more than one row, with their distinct urls and ingestion times."""
     return quality.doc_id_collisions(_docs(spark, base_dir))
@@ -391,6 +409,17 @@ def approx_distinct_authors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- repositories
 
+def repo_paper_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repositories whose description, topics or READMEs mention a paper, by its id or a title."""
+    return mentions.repo_mentions(_repos(spark, base_dir), _readmes(spark, base_dir), _papers(spark, base_dir)).drop(
+        "first_at")
+
+
+def paper_adoption(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per paper that repositories mention: how many do, since when, and their stars."""
+    return mentions.paper_adoption(_repos(spark, base_dir), _readmes(spark, base_dir), _papers(spark, base_dir))
+
+
 def repo_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest ingested snapshot of every repository, with its snapshot count."""
     return repos.repo_latest_snapshot(_repos(spark, base_dir))

@@ -81,6 +81,12 @@ DOCUMENTS = T.StructType([
     T.StructField("ingested_at", _TS),
 ])
 
+REPO_READMES = T.StructType([
+    T.StructField("repo_id", _S),
+    T.StructField("readme", _S),
+    T.StructField("fetched_at", _TS),
+])
+
 DOCUMENT_COLUMNS = [f.name for f in DOCUMENTS.fields]
 
 # Table name -> schema, for the tables the engine reads from a base folder.
@@ -89,4 +95,5 @@ TABLES = {
     "paper_records": RAW_PAPERS,
     "repo_records": RAW_REPOS,
     "doc_snapshots": DOCUMENTS,
+    "repo_readmes": REPO_READMES,
 }
