@@ -119,6 +119,7 @@ def sink_raw_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     during the write; returns the snapshot as stored."""
     out = workspace.run_dir(spark, "raw_snapshot")
     written = ingest.replace_unless_empty(_papers(spark, base_dir), out)
+    spark.createDataFrame([(written,)], "rows_written long").write.parquet(f"{out}_rows_written")
     stored = spark.read.parquet(out) if written else _papers(spark, base_dir).limit(0)
     return stored.select(*schemas.RAW_PAPERS.fieldNames())
 
@@ -623,3 +624,9 @@ def stream_ingest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming: continuous ingestion with exactly-once records and outcomes."""
     root, ck = _stream_dirs(spark, "stream_ingest_payloads")
     return streams.ingest_payloads(spark, table_path(base_dir, "feed_pages"), root, ck)
+
+
+def stream_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: the cleaned, tagged document table, kept current from landed pages."""
+    table, ck = _stream_dirs(spark, "stream_documents")
+    return streams.current_documents(spark, table_path(base_dir, "feed_pages"), table, ck)

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from research_signals import presets
 from research_signals.operators import counts, documents, keywords, topics
 from research_signals.plans import ingest
-from research_signals.schemas import DOCUMENT_COLUMNS
-from research_signals.tables import clustered_by, sink_parquet
+from research_signals.tables import sink_parquet
 
 
 @dataclass
@@ -114,49 +113,36 @@ def refresh_all(pages: DataFrame, root: str, ingested_at: dt.datetime | None = N
     return spark.read.parquet(f"{root}/stage_counts")
 
 
-# Number of hash buckets of the merged document table. A merge rewrites only
-# the buckets that receive rows, so a small batch of new rows rewrites a small
-# part of the table.
-DOC_BUCKETS = 64
-
-
-def _bucket(col: str = "doc_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(DOC_BUCKETS)).cast("int")
-
-
 def latest_per_doc(candidates: DataFrame) -> DataFrame:
     """One row per doc_id: a row with the latest ingested_at; among rows
     ingested at the same time, the greatest in column order, so merging is
     repeatable."""
-    rest = [c for c in DOCUMENT_COLUMNS if c not in ("doc_id", "ingested_at")]
+    rest = [c for c in candidates.columns if c not in ("doc_id", "ingested_at")]
     pick = F.max(F.struct("ingested_at", *rest))
     return candidates.groupBy("doc_id").agg(pick.alias("r")).select(
-        "doc_id", *[f"r.{c}" for c in DOCUMENT_COLUMNS if c != "doc_id"])
+        "doc_id", *[f"r.{c}" for c in candidates.columns if c != "doc_id"])
+
+
+def read_documents(spark: SparkSession, table_path: str) -> DataFrame:
+    """The merged document table at `table_path`: for each doc_id the row ingested last."""
+    return latest_per_doc(spark.read.parquet(table_path).drop("delta"))
 
 
 def upsert_documents(spark: SparkSession, table_path: str, new_rows: DataFrame) -> DataFrame:
-    """Merge new document rows into the bucketed document table at `table_path`.
+    """Merge new document rows into the table at `table_path` and return it.
 
-    The stored table holds one row per doc_id, partitioned by a hash bucket of
-    doc_id. Only buckets that receive new rows are read and rewritten (dynamic
-    partition overwrite); documents in other buckets are left untouched. Rows
-    with doc_id 'arxiv:' (no paper id) are not merged. Applying the same rows
-    again changes nothing. Returns the stored table.
+    The rows are written beside what is stored, as a delta of their own, and
+    reading keeps the latest row of each doc_id. A merge therefore costs what
+    its new rows cost, and no stored file is read or changed. Applying the same
+    rows again changes nothing but the number of deltas; `compact_documents`
+    joins them. Rows with doc_id 'arxiv:' (no paper id) are not merged.
     """
-    incoming = new_rows.filter(F.col("doc_id") != "arxiv:").select(*DOCUMENT_COLUMNS).withColumn(
-        "bucket", _bucket())
-    if ingest._path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
-        touched = incoming.select("bucket").distinct()
-        current = stored.join(touched, "bucket", "left_semi").select(*DOCUMENT_COLUMNS)
-        candidates = current.unionByName(incoming.drop("bucket"))
-        # The merge reads buckets it is about to replace, so it is staged first,
-        # in a folder of its own for this merge.
-        staged = f"{table_path}_staging/{uuid.uuid4().hex}"
-        latest_per_doc(candidates).withColumn("bucket", _bucket()).write.parquet(staged)
-        merged = spark.read.parquet(staged)
-    else:
-        merged = latest_per_doc(incoming.drop("bucket")).withColumn("bucket", _bucket())
-    (clustered_by(merged, ["bucket"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
-    return spark.read.parquet(table_path).select("doc_id", *[c for c in DOCUMENT_COLUMNS if c != "doc_id"])
+    merged = latest_per_doc(new_rows.filter(F.col("doc_id") != "arxiv:"))
+    merged.write.parquet(f"{table_path}/delta=d{uuid.uuid4().hex}")
+    return read_documents(spark, table_path)
+
+
+def compact_documents(spark: SparkSession, table_path: str) -> None:
+    """Replace the table's deltas by one that holds the current rows only. Run it while nothing
+    is merging into the table."""
+    sink_parquet(read_documents(spark, table_path).withColumn("delta", F.lit("merged")), table_path, ["delta"])

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from research_signals import presets, schemas
 from research_signals.functions.text import searchable_text, contains_any
 from research_signals.functions.timestamps import utc_date, utc_hour
-from research_signals.operators.topics import topic_long
-from research_signals.plans.ingest import papers_from_parsed, repos_from_parsed
+from research_signals.operators.documents import build_documents
+from research_signals.operators.topics import tag_documents, topic_long
+from research_signals.plans.build import read_documents, upsert_documents
+from research_signals.plans.ingest import papers_from_parsed, repos_from_parsed, type_papers, type_repos
 from research_signals.sources import feeds
 from research_signals.streaming.sinks import read_keyed, read_stream, upsert_by_key
 
@@ -162,3 +164,29 @@ def ingest_payloads(spark: SparkSession, source: str, root: str, checkpoint: str
 
     _run(once, checkpoint, process, output_mode="append", trigger=trigger)
     return spark.read.parquet(f"{root}/payload_outcomes").select("source", "payload_id", "status", "n_records")
+
+
+def current_documents(spark: SparkSession, source: str, table: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+    """The cleaned, topic-tagged document table, kept current from landed pages.
+
+    Each micro-batch parses its payloads, builds documents as of the time their
+    page was fetched, and merges them into `table` as a delta. The row fetched
+    last wins whatever the order of arrival, so late pages never replace newer
+    content, and neither repeated pages nor a replayed micro-batch change
+    anything: the job needs no state of its own. Records without an id are left
+    out. Returns the table, one row per doc_id.
+    """
+    pages = read_stream(spark, source, schemas.FEED_PAGES, max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        payloads = feeds.distinct_payloads(batch)
+        papers = feeds.parse_paper_feed(payloads.filter(F.col("source") == feeds.PAPER_SOURCE), keep=("fetched_at",))
+        repos = feeds.parse_repo_search(payloads.filter(F.col("source") == feeds.REPO_SOURCE), keep=("fetched_at",))
+        docs = build_documents(type_papers(papers, False).withColumnRenamed("fetched_at", "ingested_at"),
+                               type_repos(repos, False).withColumnRenamed("fetched_at", "ingested_at"))
+        tagged = tag_documents(docs.filter(~F.col("doc_id").isin("arxiv:", "github:")))
+        upsert_documents(batch.sparkSession, table, tagged.select(*schemas.DOCUMENT_COLUMNS, "topic_tags"))
+
+    _run(pages, checkpoint, process, output_mode="append", trigger=trigger)
+    return read_documents(spark, table)

@@ -154,6 +154,8 @@ def test_feed_namespaces_and_trailing_text(spark):
         FEED_HEAD + atom.format("") + "</feed>\n<!-- served --> \n",
         FEED_HEAD + atom.format("") + "</feed><more></more>",
         f'<feed xmlns="{ATOM}"/>',
+        FEED_HEAD + atom.format('<content type="xhtml"><div xmlns="http://www.w3.org/1999/xhtml"><div>a</div><p>b</p>'
+                                '<title>no</title></div></content><updated>2025</updated>') + atom.format("") + "</feed>",
     ]
     pages = _pages(spark, [("arxiv", p) for p in payloads])
     want = [(f"p{i}", "arxiv", *e) for i, p in enumerate(payloads) for e in _py_feed(p)[1]]

@@ -2,6 +2,7 @@
 windows, merges and the full refresh."""
 
 import datetime as dt
+import pathlib
 import tempfile
 
 import pytest
@@ -160,6 +161,21 @@ def test_upsert_is_idempotent_and_keeps_latest(spark, sf001):
         assert r.ingested_at == latest[r.doc_id]
 
 
+def test_a_merge_leaves_stored_files_alone(spark, sf001):
+    docs = read_table(spark, sf001, "doc_snapshots")
+    path = _fresh() + "/merged"
+    build.upsert_documents(spark, path, docs)
+    files = lambda: {(str(f), f.stat().st_mtime_ns) for f in pathlib.Path(path).rglob("*.parquet")}
+    before = files()
+    newer = docs.limit(30).withColumns({"ingested_at": F.lit(dt.datetime(2030, 1, 1)), "title": F.lit("new")})
+    merged = canon(build.upsert_documents(spark, path, newer).collect())
+    assert before < files()
+    assert sum("new" in map(str, r) for r in merged) == newer.filter("doc_id <> 'arxiv:'").select("doc_id").distinct().count()
+    build.compact_documents(spark, path)
+    assert canon(build.read_documents(spark, path).collect()) == merged
+    assert spark.read.parquet(path).count() == len(merged)
+
+
 def test_refresh_all_stage_counts(spark, sf001):
     pages = read_table(spark, sf001, "feed_pages")
     root = _fresh()

@@ -8,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from research_signals import jobs
+from research_signals.operators import topics
+from research_signals.sources import feeds
 from research_signals.streaming import jobs as streams
-from research_signals.streaming.sinks import read_keyed, upsert_by_key
+from research_signals.streaming.sinks import compact_keyed, read_keyed, upsert_by_key
+from research_signals.tables import read_table
 from tests.compare import canon
 
 
@@ -148,3 +151,36 @@ def test_keyed_rows_replace_earlier_ones_without_a_rewrite(spark):
         upsert_by_key(rows(("a", batch_id), (None, None)), batch_id, sink)
     assert before.items() <= files().items()
     assert {r["k"]: r["n"] for r in read_keyed(spark, sink, ["k"], ["n"]).collect()} == {"a": 10, "b": 1, None: None}
+
+
+@pytest.mark.parametrize("where", ["sf0001", "odd_dir"])
+def test_document_stream_keeps_what_was_fetched_last(spark, request, where):
+    base = request.getfixturevalue(where)
+    got = _two_runs(lambda s, o, c, m: streams.current_documents(spark, s, o, c, m), base, "feed_pages")
+    pages = feeds.distinct_payloads(read_table(spark, base, "feed_pages"))
+    fetched = {r["payload_id"]: r["fetched_at"] for r in pages.collect()}
+    papers = feeds.parse_paper_feed(pages.filter("source = 'arxiv'"))
+    repos = feeds.parse_repo_search(pages.filter("source = 'github'"))
+    seen = {}
+    for r in papers.selectExpr("payload_id", "concat('arxiv:', regexp_extract(id, 'abs/(.+)', 1)) d", "title t", "abstract b").union(
+            repos.selectExpr("payload_id", "concat('github:', id)", "repo_name", "description")).collect():
+        text = tuple((x or "").strip(" ") or None for x in (r["t"], r["b"]))
+        if r["d"] not in ("arxiv:", "github:") and any(text):
+            seen.setdefault(r["d"], {}).setdefault(fetched[r["payload_id"]], set()).add(text)
+    rows = got.collect()
+    assert got.columns[-1] == "topic_tags" and len(rows) == len(seen) > 10
+    for r in rows:
+        assert r["ingested_at"] == max(seen[r["doc_id"]])
+        assert (r["title"], r["body_text"]) in seen[r["doc_id"]][r["ingested_at"]]
+    tagged = topics.tag_documents(got.drop("topic_tags")).select("doc_id", "topic_tags").collect()
+    assert {r["doc_id"]: r["topic_tags"] for r in rows} == {r["doc_id"]: r["topic_tags"] for r in tagged}
+
+
+def test_compaction_keeps_keyed_rows(spark):
+    sink = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/keyed"
+    for batch, rows in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 4)]]):
+        upsert_by_key(spark.createDataFrame(rows, "k string, v int"), batch, sink)
+    compact_keyed(spark, sink, ["k"], ["v"])
+    assert spark.read.parquet(sink).count() == 3
+    upsert_by_key(spark.createDataFrame([("b", 5)], "k string, v int"), 3, sink)
+    assert canon(read_keyed(spark, sink, ["k"], ["v"]).collect()) == [("a", 3), ("b", 5), ("c", 4)]
