@@ -40,6 +40,10 @@ class WordTokenizer:
         self.bytes_of = np.zeros(max(vocabulary.values(), default=-1) + 1, np.int64)
         for token, number in vocabulary.items():
             self.bytes_of[number] = len(token.removesuffix("</w>"))
+        # What the tokenizer does to every text makes more words alike, if it is done first
+        plain, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.lowers = plain is not None and plain.normalize_str("AZ") == "az"
+        self.parts_signs = not keeps_spaces and parts is not None and len(parts.pre_tokenize_str("az,")) == 2
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text, without special tokens; none for a null text."""
@@ -62,6 +66,7 @@ class WordTokenizer:
                     texts[i] = _OTHER_SPACE.sub(" ", text)
         encoded = [text.encode() for text in texts]
         data, last = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        data = data.lower() if self.lowers else data
         starts, ends = self._words(data, last)
         _, first, word = np.unique(byte_keys(data, starts, ends), return_index=True, return_inverse=True)
         ids, begins = self._distinct([data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
@@ -81,6 +86,12 @@ class WordTokenizer:
         cut = np.searchsorted(starts, inner, "left")  # words that run across the end of a text
         across = inner[(cut > 0) & (ends[np.maximum(cut - 1, 0)] > inner)] if len(starts) else inner[:0]
         starts, ends = _merged(starts, across), _merged(ends, across)
+        if self.parts_signs:  # a comma or full stop after a letter from a to z is a word
+            values = np.frombuffer(data, np.uint8)
+            final = ends[ends - starts > 1] - 1
+            before = values[final - 1] | 32
+            final = final[((values[final] == 44) | (values[final] == 46)) & (before >= 97) & (before <= 122)]
+            starts, ends = _merged(starts, final), _merged(ends, final)
         if not self.keeps_spaces:
             return starts, ends
         edges = _merged(ends, last)
