@@ -27,8 +27,8 @@ from research_signals.operators.topics import (
     topic_momentum,
 )
 
-# A term needs this many recent documents before its growth is ranked.
-MIN_RECENT_DOCS = 3
+# Log-likelihood ratio from which a term's growth counts; chance exceeds it once in a hundred terms.
+LEAST_EVIDENCE = 6.63
 # Emerging terms compare half-years: publication is sparse at the recent end,
 # so shorter windows hold too few documents per term to rank.
 EMERGING_WINDOW_DAYS = 182
@@ -39,16 +39,38 @@ def _window_flags(ts, ref, days: int):
     return ((ts > ref - w) & (ts <= ref)), ((ts > ref - w - w) & (ts <= ref - w))
 
 
+def _rising(terms: DataFrame, item: str) -> DataFrame:
+    """(term, recent_count, prior_count, lift, evidence) for the terms that rise: distinct items
+    in both windows of rows (`item`, recent, term), how many times its share of the items grew,
+    and the log-likelihood ratio of that growth.
+
+    The ratio weighs growth by support, so a few chance mentions and the steady words of any text
+    stay below LEAST_EVIDENCE, and a term that only keeps up with the number of items has none.
+    """
+    count = lambda kept: F.count_distinct(F.when(kept, F.col(item))).cast("double")
+    recent, prior = F.col("recent"), ~F.col("recent")
+    n_recent, n_prior = terms.agg(count(recent)).scalar(), terms.agg(count(prior)).scalar()
+    counted = terms.groupBy("term").agg(count(recent).alias("r"), count(prior).alias("p")).withColumns(
+        {"n_recent": n_recent, "n_prior": n_prior})
+    expected = (F.col("r") + F.col("p")) / (F.col("n_recent") + F.col("n_prior"))
+    part = lambda n, of: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (expected * F.col(of)))).otherwise(0.0)
+    return counted.select(
+        "term", F.col("r").cast("long").alias("recent_count"), F.col("p").cast("long").alias("prior_count"),
+        (((F.col("r") + 1) / (F.col("n_recent") + 1)) / ((F.col("p") + 1) / (F.col("n_prior") + 1))).alias("lift"),
+        (2 * (part("r", "n_recent") + part("p", "n_prior"))).alias("evidence"),
+    ).filter((F.col("lift") > 1) & (F.col("evidence") >= LEAST_EVIDENCE))
+
+
 def emerging_terms(docs: DataFrame, repos: DataFrame, n: int = presets.TOP_TERMS_N,
                    window_days: int = EMERGING_WINDOW_DAYS) -> DataFrame:
     """Terms gaining momentum across papers and repositories.
 
     Terms are title words of documents (runs of letters and digits of any
-    length; function words fall away by their flat trend) dated by published_at, and repository topics dated by the
+    length) dated by published_at, and repository topics dated by the
     repository's creation time. For each term: distinct items mentioning it
-    in the latest window and in the window before; lift = (recent + 1) /
-    (prior + 1). Returns the n terms with the highest lift among terms with
-    enough recent support, ties by recent count then term.
+    in the latest window and in the window before, the growth of its share of
+    all items (lift), and the evidence for that growth. Returns the n terms with
+    the most evidence, ties by term; steady and falling terms are left out.
     """
     ref_docs = docs.agg(F.max("published_at")).scalar()
     recent, prior = _window_flags(F.col("published_at"), ref_docs, window_days)
@@ -63,12 +85,7 @@ def emerging_terms(docs: DataFrame, repos: DataFrame, n: int = presets.TOP_TERMS
         F.explode(F.array_distinct(F.transform("topics", lambda t: F.lower(t)))).alias("term")
     ).filter(F.col("term").isNotNull() & (F.col("term") != ""))
     both = doc_terms.unionByName(repo_terms)
-    per_term = both.groupBy("term").agg(
-        F.count_distinct(F.when(F.col("recent"), F.col("item"))).alias("recent_count"),
-        F.count_distinct(F.when(~F.col("recent"), F.col("item"))).alias("prior_count"))
-    scored = per_term.filter(F.col("recent_count") >= MIN_RECENT_DOCS).withColumn(
-        "lift", (F.col("recent_count") + 1).cast("double") / (F.col("prior_count") + 1))
-    return scored.orderBy(F.col("lift").desc(), F.col("recent_count").desc(), F.col("term")).limit(n)
+    return _rising(both, "item").orderBy(F.col("evidence").desc(), F.col("term")).limit(n)
 
 
 def research_brief(docs: DataFrame, window_days: int = presets.MOMENTUM_WINDOW_DAYS,
@@ -76,8 +93,8 @@ def research_brief(docs: DataFrame, window_days: int = presets.MOMENTUM_WINDOW_D
     """A grounded brief per topic (evaluation, safety, agents).
 
     For each topic: recent and prior distinct documents and growth (as in
-    topic_momentum), the title terms of the flagged documents that grew most from
-    the earlier window to the recent one,
+    topic_momentum), the title terms that rise among the flagged documents
+    (strongest evidence first; none if all are steady),
     and the documents cited: the most recent flagged documents of the window.
     `brief` is a sentence assembled from these figures; every claim in it is
     backed by the cited doc_ids.
@@ -97,16 +114,12 @@ def research_brief(docs: DataFrame, window_days: int = presets.MOMENTUM_WINDOW_D
         flagged = tagged.filter(F.col(flag_name(t)))
         cites = flagged.filter("recent").select("doc_id", "published_at").dropDuplicates(["doc_id"]).orderBy(
             F.col("published_at").desc(), F.col("doc_id")).limit(n_citations)
-        terms = flagged.select("doc_id", "recent", F.explode(F.array_distinct(words)).alias("term")).filter(
-            F.col("term") != "").groupBy("term").agg(
-            F.count_distinct(F.when(F.col("recent"), F.col("doc_id"))).alias("count"),
-            F.count_distinct(F.when(~F.col("recent"), F.col("doc_id"))).alias("prior")).filter("count > 0").withColumn(
-            "lift", (F.col("count") + 1).cast("double") / (F.col("prior") + 1)).orderBy(
-            F.col("lift").desc(), F.col("count").desc(), F.col("term")).limit(n_terms)
+        terms = flagged.select("doc_id", "recent", F.explode(F.array_distinct(words)).alias("term")).filter("term <> ''")
+        terms = _rising(terms, "doc_id").orderBy(F.col("evidence").desc(), F.col("term")).limit(n_terms)
         cited = cites.agg(F.collect_list(F.struct(F.unix_micros("published_at").alias("t"), "doc_id")).alias("c"))
         cited = cited.select(F.lit(t).alias("topic"),
                              F.transform(F.sort_array("c", asc=False), lambda x: x["doc_id"]).alias("cited_doc_ids"))
-        leading = terms.agg(F.collect_list(F.struct("lift", "count", "term")).alias("c"))
+        leading = terms.agg(F.collect_list(F.struct("evidence", "term")).alias("c"))
         leading = leading.select(F.lit(t).alias("topic"),
                                  F.transform(F.sort_array("c", asc=False), lambda x: x["term"]).alias("leading_terms"))
         parts.append(cited.join(leading, "topic"))
@@ -119,7 +132,7 @@ def research_brief(docs: DataFrame, window_days: int = presets.MOMENTUM_WINDOW_D
     brief = F.format_string(
         "%s: %d documents in the last %d days (%s); leading terms: %s; see %s.",
         F.col("topic"), F.col("recent_docs"), F.lit(window_days), growth_text,
-        F.array_join(F.coalesce("leading_terms", F.array().cast("array<string>")), ", "),
+        F.when(F.size("leading_terms") > 0, F.array_join("leading_terms", ", ")).otherwise("none stands out"),
         F.array_join(F.coalesce("cited_doc_ids", F.array().cast("array<string>")), ", "))
     return out.select("topic", "recent_docs", "prior_docs", "growth", "leading_terms", "cited_doc_ids",
                       brief.alias("brief"))

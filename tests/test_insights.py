@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import math
 
 import pytest
 import regex
@@ -42,16 +43,38 @@ def test_emerging_terms_brute_force(spark, request, where):
             continue
         for term in {t.lower() for t in (x.topics or []) if t}:
             (recent if r else prior)[term].add("github:" + x.id)
-    scored = []
+    n_recent, n_prior = (len(set().union(*x.values())) for x in (recent, prior))
+    want = {}
     for term in set(recent) | set(prior):
-        rc, pc = len(recent[term]), len(prior[term])
-        if rc >= insights.MIN_RECENT_DOCS:
-            scored.append(((rc + 1) / (pc + 1), rc, term, pc))
-    scored.sort(key=lambda s: (-s[0], -s[1], s[2].encode()))
-    want = [(t, rc, pc, round(lift, 9)) for lift, rc, t, pc in scored[:50]]
-    got = [(r.term, r.recent_count, r.prior_count, round(r.lift, 9))
-           for r in jobs.emerging_terms(spark, base).collect()]
-    assert sorted(got) == sorted(want)
+        r, p = len(recent[term]), len(prior[term])
+        share = (r + p) / (n_recent + n_prior)
+        evidence = 2 * sum(n * math.log(n / (share * of)) for n, of in ((r, n_recent), (p, n_prior)) if n)
+        lift = (r + 1) / (n_recent + 1) * (n_prior + 1) / (p + 1)
+        if lift > 1 and evidence >= insights.LEAST_EVIDENCE:
+            want[term] = (r, p, pytest.approx(lift), pytest.approx(evidence))
+    got = {r.term: tuple(r)[1:] for r in jobs.emerging_terms(spark, base).collect()}
+    assert len(got) == min(50, len(want)) and all(want[t] == row for t, row in got.items())
+
+
+def _titles_with_a_rising_word(spark):
+    """Documents made up for the test: "sparse" rises, "of" and "the" are steady, "old" falls, and
+    every title has a word of its own."""
+    rows = []
+    for i in range(600):
+        recent = i % 3 > 0  # there are twice as many recent documents
+        words = ["the evaluation benchmark of", f"word{i}"] + ["sparse"] * (i % 9 in (1, 2, 4) or i == 0)
+        rows.append((f"d{i}", " ".join(words + ["old"] * (not recent)), dt.datetime(2025, 6, 20 if recent else 1)))
+    return spark.createDataFrame(rows, "doc_id string, title string, published_at timestamp").selectExpr(
+        "*", "'' as body_text", "'arxiv' as source")
+
+
+def test_only_rising_terms_are_told(spark):
+    docs = _titles_with_a_rising_word(spark)
+    repos = spark.createDataFrame([], "id string, topics array<string>, created_at_ts timestamp")
+    assert [r.term for r in insights.emerging_terms(docs, repos, window_days=14).collect()] == ["sparse"]
+    brief = {r.topic: r for r in insights.research_brief(docs, window_days=14).collect()}
+    assert brief["llm_eval"].leading_terms == ["sparse"]
+    assert "none stands out" in brief["agents"].brief
 
 
 def test_research_brief_is_grounded(spark, sf001):
