@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before kept, and the folder
 with the tables; its result is written as Parquet and read again as the next one's
-documents. All stages but the last return the columns of `documents`.
+documents. All stages but the last return the columns of `documents`. Null texts count as
+texts without words: no stage drops them, and they are packed as empty ones.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """The document with the smallest id of each group of similar ones: five-word shingle
     sets that are at least 80% alike."""
     groups = ngram_jaccard.group_similar_documents(docs, shingle_words=5, percent=80)
-    return docs.join(groups.filter("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(
-        docs.columns)
+    # As a stored table the ids have a known size: Spark broadcasts them if they are few enough,
+    # and shuffles the texts only otherwise
+    copies = f"{run_dir(spark, 'near-duplicates')}/copies"
+    groups.filter("component_id <> doc_id").select("doc_id").write.parquet(copies)
+    return docs.join(spark.read.parquet(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
