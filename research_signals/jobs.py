@@ -20,6 +20,7 @@ from research_signals.functions.text import searchable_text as searchable_text_c
 from research_signals.functions.timestamps import utc_date
 from research_signals.operators import (
     authors,
+    bursts,
     counts,
     documents,
     history,
@@ -306,6 +307,11 @@ def topic_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.topic_momentum(_docs_for_tagging(spark, base_dir))
 
 
+def topic_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weeks in which a research topic, paper category or repository label suddenly surged."""
+    return bursts.topic_bursts(_docs(spark, base_dir))
+
+
 def emerging_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title words and repository topics gaining momentum in the latest half-year."""
     return insights.emerging_terms(_docs(spark, base_dir), _repos(spark, base_dir))
