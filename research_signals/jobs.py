@@ -486,7 +486,8 @@ def star_percentiles_by_language(spark: SparkSession, base_dir: str) -> DataFram
 
 def duplicate_row_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact repeated rows in each landed and raw table."""
-    return quality.duplicate_row_report({name: read_table(spark, base_dir, name) for name in schemas.TABLES})
+    tables = ("feed_pages", "paper_records", "repo_records", "doc_snapshots")
+    return quality.duplicate_row_report({name: read_table(spark, base_dir, name) for name in tables})
 
 
 def timestamp_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:

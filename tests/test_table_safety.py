@@ -40,8 +40,8 @@ def test_days_that_yield_nothing_lose_their_rows(spark):
 
 
 def test_short_terms_are_found(spark):
-    titles = ["LLM rag 模型"] * 4
-    docs = spark.createDataFrame([(f"d{i}", t, dt.datetime(2026, 1, 5)) for i, t in enumerate(titles)],
+    titles = [("LLM rag 模型", dt.datetime(2026, 1, 5))] * 4 + [("earlier words", dt.datetime(2025, 6, 5))] * 8
+    docs = spark.createDataFrame([(f"d{i}", *t) for i, t in enumerate(titles)],
                                  "doc_id string, title string, published_at timestamp")
     repos = spark.createDataFrame([], "id string, topics array<string>, created_at_ts timestamp")
     assert {r.term for r in insights.emerging_terms(docs, repos).collect()} == {"llm", "rag", "模型"}
