@@ -117,3 +117,9 @@ def whole_word_pattern(keywords: list[str]) -> str:
 def matches_whole_word(text: Column, keywords: list[str]) -> Column:
     """True when any keyword occurs in `text` as a whole word or phrase."""
     return text.rlike(whole_word_pattern(keywords))
+
+
+def without_whole_words(text: Column, keywords: list[str]) -> Column:
+    """`text` with a space in place of each keyword that occurs as a whole word or phrase."""
+    longest_first = "|".join(regex_literal(k.lower()) for k in sorted(keywords, key=len, reverse=True))
+    return F.regexp_replace(text, rf"(?<![{_WORD}])(?:{longest_first})(?![{_WORD}])", " ")

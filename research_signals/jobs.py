@@ -23,9 +23,11 @@ from research_signals.operators import (
     bursts,
     counts,
     documents,
+    fetches,
     history,
     insights,
     keywords,
+    learned,
     mentions,
     papers,
     quality,
@@ -312,6 +314,16 @@ def topic_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     return bursts.topic_bursts(_docs(spark, base_dir))
 
 
+def discover_themes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The theme of each document, found in the texts and named by its leading terms."""
+    return learned.discover_themes(_docs(spark, base_dir))
+
+
+def topic_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document has each research topic, judged by words other than the topic's keywords."""
+    return learned.topic_likeness(_docs(spark, base_dir))
+
+
 def emerging_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title words and repository topics gaining momentum in the latest half-year."""
     return insights.emerging_terms(_docs(spark, base_dir), _repos(spark, base_dir))
@@ -404,6 +416,11 @@ def author_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return authors.author_clusters(_papers(spark, base_dir))
 
 
+def influential_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authors by their standing in the co-authorship network."""
+    return authors.influential_authors(_papers(spark, base_dir))
+
+
 def new_authors_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Authors seen for the first time, per month of ingestion."""
     return authors.new_authors_by_month(_papers(spark, base_dir))
@@ -505,6 +522,11 @@ def source_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.source_freshness(_papers(spark, base_dir), _repos(spark, base_dir))
 
 
+def fetch_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each landed page brought in that was new, and what it shares with the fetch before it."""
+    return fetches.fetch_yield(_pages(spark, base_dir))
+
+
 def payload_status_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct payloads per fetch day, source and parse outcome. Copies are dropped after
     parsing, so that no payload text is shuffled."""
@@ -637,3 +659,9 @@ def stream_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming: the cleaned, tagged document table, kept current from landed pages."""
     table, ck = _stream_dirs(spark, "stream_documents")
     return streams.current_documents(spark, table_path(base_dir, "feed_pages"), table, ck)
+
+
+def source_silence_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming: sources that landed no page for more than 72 hours, while it lasts and after."""
+    sink, ck = _stream_dirs(spark, "source_silence_alerts")
+    return streams.source_silence_alerts(spark, table_path(base_dir, "feed_pages"), sink, ck)

@@ -15,6 +15,9 @@ from research_signals.functions.timestamps import utc_month
 from research_signals.operators.graph import connected_components
 from research_signals.operators.papers import with_paper_keys
 from research_signals.operators.ranking import ranked_top
+from research_signals.workspace import shared_dir
+
+STEP_SHARE = 0.85  # of an author's standing, what passes to co-authors
 
 
 def clean_authors(authors_col="authors"):
@@ -60,11 +63,9 @@ def coauthor_pairs(papers: DataFrame, min_papers: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_papers).select("author")
     kept = member.join(prolific, "author", "left_semi").groupBy("base_id", "a").agg(
         F.array_sort(F.collect_list("author")).alias("k")).filter(F.size("k") >= 2)
-    pairs = kept.select("base_id", F.explode(F.flatten(F.transform(
-        "k", lambda x, i: F.transform(F.slice("k", i + 2, F.size("k")),
-                                      lambda y: F.struct(x.alias("author_a"), y.alias("author_b")))
-    ))).alias("p"))
-    per_pair = pairs.select("p.author_a", "p.author_b", "base_id").distinct()
+    firsts = kept.select("base_id", "k", F.explode("k").alias("author_a"))
+    pairs = firsts.select("base_id", "author_a", F.explode("k").alias("author_b"))
+    per_pair = pairs.filter("author_a < author_b").distinct()
     return per_pair.groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("n_papers")).filter(
         F.col("n_papers") >= min_papers)
 
@@ -93,3 +94,51 @@ def author_clusters(papers: DataFrame) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("author"), F.col("component").alias("cluster"), "cluster_size")
+
+
+def _joint_papers(papers: DataFrame) -> DataFrame:
+    """(author, coauthor, n_papers): the distinct papers of every two authors, in both directions."""
+    lists = with_paper_keys(papers).select("base_id", F.array_sort(clean_authors()).alias("a"))
+    lists = lists.filter(F.size("a") >= 2).distinct()
+    firsts = lists.select("base_id", "a", F.explode("a").alias("author"))
+    pairs = firsts.select("base_id", "author", F.explode("a").alias("coauthor")).filter("author <> coauthor")
+    return pairs.distinct().groupBy("author", "coauthor").agg(F.count("*").alias("n_papers"))
+
+
+def influential_authors(papers: DataFrame, tolerance: float = 5e-4) -> DataFrame:
+    """(author, n_coauthors, score): authors by their standing in the co-authorship network.
+
+    score = 0.15 + 0.85 * what co-authors pass on; each passes on its own score, shared out by the
+    number of joint papers. Scores average 1 in every group of connected authors, and an author
+    without co-authors has 1. Every score is within `tolerance` of the exact one, relatively.
+
+    The equations are solved by Chebyshev's semi-iterative method, which needs about a third of the
+    steps of plain repetition. If one more step would change no score by more than 0.15 * tolerance,
+    all are within the tolerance: the same sum that turns 0.15 per author into the scores turns
+    these changes into the errors.
+    """
+    shared_dir(papers.sparkSession)
+    everyone = author_rows(with_paper_keys(papers), []).distinct()
+    joint = _joint_papers(papers).checkpoint()
+    totals = joint.groupBy("author").agg(F.sum("n_papers").alias("total"), F.count("*").alias("n_coauthors")).checkpoint()
+    shares = joint.join(totals.select(F.col("author").alias("coauthor"), "total"), "coauthor").select(
+        "author", "coauthor", (STEP_SHARE * F.col("n_papers") / F.col("total")).alias("share")).checkpoint()
+
+    scores = totals.select("author", F.lit(1.0).alias("score"), F.lit(1.0).alias("last"))
+    weight, ahead = 1.0, STEP_SHARE ** 2 / 2
+    while True:
+        passed = shares.join(scores.select(F.col("author").alias("coauthor"), "score"), "coauthor").groupBy(
+            "author").agg((F.sum(F.col("share") * F.col("score")) + (1 - STEP_SHARE)).alias("next"))
+        stepped = scores.join(passed, "author").select(
+            "author", (F.col("last") + weight * (F.col("next") - F.col("last"))).alias("score"),
+            F.col("score").alias("last"), F.abs(F.col("next") - F.col("score")).alias("change")).checkpoint()
+        change = stepped.agg(F.max("change")).first()[0]
+        if change is None or change <= (1 - STEP_SHARE) * tolerance:
+            break
+        scores = stepped.drop("change")
+        weight = 1 / (1 - ahead)
+        ahead = STEP_SHARE ** 2 * weight / 4
+    found = stepped.select("author", F.col("last").alias("score")).join(totals.select("author", "n_coauthors"), "author")
+    return everyone.join(found, "author", "left").select(
+        "author", F.coalesce("n_coauthors", F.lit(0).cast("long")).alias("n_coauthors"),
+        F.coalesce("score", F.lit(1.0)).alias("score"))

@@ -16,7 +16,7 @@ state lives on local disk rather than on the heap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from research_signals import presets, schemas
@@ -190,3 +190,57 @@ def current_documents(spark: SparkSession, source: str, table: str, checkpoint:
 
     _run(pages, checkpoint, process, output_mode="append", trigger=trigger)
     return read_documents(spark, table)
+
+
+def _silences(spark: SparkSession, table: str, hours: int) -> DataFrame:
+    """(source, silent_since, resumed_at) from the first and last page of each stretch of time."""
+    pages = read_keyed(spark, table, ["source", "stretch"], ["first_at", "last_at"])
+    in_time = Window.partitionBy("source").orderBy("stretch")
+    present = F.lit(pages.agg(F.max("last_at")).first()[0]).cast("timestamp")
+    following = pages.withColumn("resumed_at", F.lead("first_at").over(in_time))
+    silent = F.coalesce("resumed_at", present) > F.col("last_at") + F.expr(f"interval {hours} hours")
+    return following.filter(silent).select("source", F.col("last_at").alias("silent_since"), "resumed_at")
+
+
+def source_silence_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str, hours: int = 72,
+                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+    """(source, silent_since, resumed_at): when a source landed no page for more than `hours`.
+
+    Time is that of the pages: a silence shows as soon as another source's page is late enough, and
+    resumed_at is NULL while it lasts. Of each stretch of `hours` only a source's first and last
+    page matter, as no silence fits between them. These are the stream's state, so the result is the
+    same in whatever order pages arrive.
+
+    After each micro-batch, what changed goes to the alert log at `<sink>_alerts` (`read_silence_log`):
+    every silence is 'raised' once, 'corrected' when it ended, and 'withdrawn' when a late page
+    shows that there was none. A micro-batch that is replayed logs the same again.
+    """
+    pages = read_stream(spark, source, schemas.FEED_PAGES, max_files_per_trigger)
+    stretch = F.window("fetched_at", f"{hours} hours")["start"].alias("stretch")
+    ends = pages.groupBy("source", stretch).agg(F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(batch, batch_id, sink)
+        now = _silences(spark, sink, hours).withColumn("lasting", F.lit(True))
+        log = f"{sink}_alerts"
+        if batch_id == 0:
+            changes = now.withColumn("event", F.lit("raised"))
+        else:
+            earlier = read_keyed(spark, log, ["source", "silent_since"], ["resumed_at", "event"], before=batch_id).select(
+                "source", "silent_since", F.col("resumed_at").alias("old_resumed_at"), F.col("event").alias("old_event"))
+            event = (F.when(F.col("old_event").isNull(), "raised")
+                     .when(F.col("lasting").isNull(), F.when(F.col("old_event") != "withdrawn", "withdrawn"))
+                     .when((F.col("old_event") == "withdrawn") | ~F.col("resumed_at").eqNullSafe(F.col("old_resumed_at")),
+                           "corrected"))
+            changes = now.join(earlier, ["source", "silent_since"], "full").withColumn("event", event).filter(
+                "event is not null")
+        upsert_by_key(changes.select("source", "silent_since", "resumed_at", "event"), batch_id, log)
+
+    _run(ends, checkpoint, process, trigger=trigger)
+    return _silences(spark, sink, hours)
+
+
+def read_silence_log(spark: SparkSession, sink: str) -> DataFrame:
+    """What `source_silence_alerts` reported, by micro-batch: source, silent_since, resumed_at, event."""
+    return spark.read.parquet(f"{sink}_alerts").select(
+        F.col("batch").cast("long").alias("batch"), "source", "silent_since", "resumed_at", "event").distinct()
