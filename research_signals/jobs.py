@@ -32,6 +32,7 @@ from research_signals.operators import (
     papers,
     quality,
     ranking,
+    related,
     repos,
     search,
     sketches,
@@ -166,6 +167,11 @@ def search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.search_documents(_docs(spark, base_dir), SEARCH_EXAMPLE, 30)
 
 
+def related_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each document the five others that read most like it."""
+    return related.related_documents(_docs(spark, base_dir))
+
+
 def doc_id_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """doc_ids on more than one row, with their distinct urls and ingestion times."""
     return quality.doc_id_collisions(_docs(spark, base_dir))
