@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from research_signals.workspace import shared_dir
 
 BLOCK_WORDS = 16
-SHARD_WORDS = 1 << 22
+SHARD_WORDS, SHARD_ROWS = 1 << 22, 1 << 20  # about what one task sorts at a time
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -67,6 +67,11 @@ def words_in(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
+def shards_for(words: int, rows: int) -> int:
+    """How many shards a source is dealt into; many short or empty texts need more than their words do."""
+    return max(1, -(-words // SHARD_WORDS), -(-rows // SHARD_ROWS))
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                 most: int = 2, seed: int = 7) -> DataFrame:
     """(doc_id, source, size, source_size, target, repeats, run_start, run_words, taken)
@@ -81,13 +86,15 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     spark = documents.sparkSession
     shared_dir(spark)
     sized = documents.select("doc_id", "source", words_in(F.col("text")).alias("size")).checkpoint()
-    found = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    found, rows_of = {}, {}
+    for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect():
+        found[r["source"]], rows_of[r["source"]] = r["size"], r["rows"]
     sizes = {s: found[s] for s in sorted(found, key=lambda s: (s is None, (s or "").encode("utf-8", "surrogatepass")))}
     wanted = targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(sizes)},
                      share * sum(sizes.values()), most)
     quota = apportion(wanted, round(sum(wanted.values()) / BLOCK_WORDS))
     plan = spark.createDataFrame(
-        [(s, sizes[s], wanted[s], quota[s], -(-sizes[s] // SHARD_WORDS) or 1) for s in sizes],
+        [(s, sizes[s], wanted[s], quota[s], shards_for(sizes[s], rows_of[s])) for s in sizes],
         "source string, source_size long, target double, quota long, shards int")
     dealt = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["source"])).select(
         "doc_id", sized["source"], "size", "source_size", "target", "quota",
@@ -110,7 +117,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     placed = dealt.withColumn("end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     placed = placed.join(F.broadcast(cuts), placed["source"].eqNullSafe(cuts["of"]) & (F.col("shard") == F.col("part")))
     # The run begins at a seeded block and goes on from the shard's start when it reaches its end.
-    begin = F.pmod(F.xxhash64("source", "shard", F.lit(seed)), F.ceil(F.col("shard_size") / BLOCK_WORDS)) * BLOCK_WORDS
+    blocks = F.greatest(F.ceil(F.col("shard_size") / BLOCK_WORDS), F.lit(1))  # a shard may hold empty texts only
+    begin = F.pmod(F.xxhash64("source", "shard", F.lit(seed)), blocks) * BLOCK_WORDS
     start, end = F.col("end") - F.col("size"), F.col("end")
     over = F.greatest(F.col("begin") + F.col("run") - F.col("shard_size"), F.lit(0))
     head = F.greatest(F.least(end, over) - start, F.lit(0))  # of the part that wrapped round

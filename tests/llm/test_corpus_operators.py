@@ -97,6 +97,19 @@ def test_mix_meets_its_targets(documents, empty):
     assert source_mix.mix_sources(empty).count() == 0
 
 
+def test_sources_of_many_short_texts_are_dealt_into_shards(documents, monkeypatch):
+    assert source_mix.shards_for(0, 0) == 1 and source_mix.shards_for(0, 5 * source_mix.SHARD_ROWS) == 5
+    whole = dict(source_mix.mix_sources(documents).groupBy("source").agg(F.sum("taken")).collect())
+    monkeypatch.setattr(source_mix, "SHARD_ROWS", 3)
+    rows = source_mix.mix_sources(documents).collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(r["doc_id"] for r in documents.collect())
+    assert all(0 <= r["taken"] <= 2 * r["size"] for r in rows)
+    for s, taken in whole.items():  # a shard with an odd share of blocks gives up less than one block
+        assert abs(sum(r["taken"] for r in rows if r["source"] == s) - taken) <= source_mix.BLOCK_WORDS * len(rows) / 3
+    silent = documents.limit(4).withColumn("text", F.lit("")).unionByName(documents.limit(1).withColumn("text", F.lit(None)))
+    assert [r["taken"] for r in source_mix.mix_sources(silent).collect()] == [0] * 5
+
+
 def test_apportionment_is_that_of_the_highest_quotients():
     shares = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.0}
     seats = dict.fromkeys(shares, 0)
