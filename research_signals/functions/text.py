@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,10 +63,6 @@ def balanced_or(conds: list[Column]) -> Column:
     return conds[0]
 
 
-def balanced_and(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)
-
-
 def contains_any(text: Column, keywords: list[str]) -> Column:
     """True when any lower-cased keyword is a literal substring of `text`.
 

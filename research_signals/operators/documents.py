@@ -16,12 +16,6 @@ from research_signals.functions.text import blank_to_null
 from research_signals.schemas import DOCUMENT_COLUMNS
 
 
-def extract_paper_id(papers: DataFrame) -> DataFrame:
-    """Add `source_id` (text after the first 'abs/' of `id`) and `doc_id`."""
-    sid = paper_source_id(F.col("id"))
-    return papers.withColumns({"source_id": sid, "doc_id": paper_doc_id(sid)})
-
-
 def papers_to_documents(papers: DataFrame) -> DataFrame:
     """Raw paper rows in the 13-column document shape, values copied unchanged."""
     sid = paper_source_id(F.col("id"))

@@ -15,10 +15,6 @@ from research_signals.functions.text import (
 )
 
 
-def with_searchable_text(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("searchable_text", searchable_text())
-
-
 def keyword_predicate(keywords: list[str]):
     """Predicate: the searchable text contains any keyword (lower-cased) as a
     literal substring. Raises ValueError for an empty list."""
