@@ -5,8 +5,9 @@ is the smallest distance. The vectors of a shard are projected on single random
 directions, and each direction keeps them in a sorted array. A query opens a window
 around its own projection in every array; the windows widen level by level, which stands
 for hashing again with wider buckets. Vectors that lie in enough windows at once are
-candidates, and widening ends when there are enough of them. Candidates are verified on
-the original vectors. Every shard answers every block of queries, so no task holds all.
+candidates, and widening ends when there are enough of them; collisions are counted for
+several queries at a time. Candidates are verified on the original vectors. Every shard
+answers every block of queries, so no task holds all.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from research_signals.llm.vectors import matrix, unit, usable
 
-SHARD_ROWS = 16384
-QUERY_ROWS = 1024
+SHARD_ROWS = 8192
+QUERY_ROWS = 8192
+QUERIES_AT_ONCE = 64  # their counts over a shard take a few MB
+WIDTHS = (0.7, 0.85, 1.0, 1.2, 1.5, 2.0)
 
 
 def directions(dim: int, seed: int = 5) -> np.ndarray:
@@ -28,32 +31,55 @@ def directions(dim: int, seed: int = 5) -> np.ndarray:
 
 
 class CollisionIndex:
-    """Sorted projections of some vectors."""
+    """The projections of some vectors on each direction as sorted arrays, and the place of
+    every vector in each of them: a window holds a vector if it holds its place."""
 
     def __init__(self, projected: np.ndarray):
-        self.order = np.argsort(projected, axis=0).T.astype(np.int32).copy()
-        self.sorted = np.sort(projected, axis=0).T.copy()
-
-    def candidates(self, query: np.ndarray, wanted: int, widths: np.ndarray, threshold: int) -> np.ndarray:
-        """Rows that lie in at least `threshold` windows, at the first width that gives
-        `wanted` of them; all rows if none does."""
-        rows = self.order.shape[1]
-        if wanted >= rows:
-            return np.arange(rows)
-        hits = np.zeros(rows, np.int16)
-        edges = np.stack([[np.searchsorted(s, (q - w, q + w)) for w in widths]
-                          for s, q in zip(self.sorted, query, strict=True)])
-        low = high = edges[:, 0].mean(1).astype(int)
-        for level in range(len(widths)):
-            new_low, new_high = np.minimum(edges[:, level, 0], low), np.maximum(edges[:, level, 1], high)
-            for order, a, b, c, d in zip(self.order, new_low, low, high, new_high, strict=True):
-                hits[order[a:b]] += 1
-                hits[order[c:d]] += 1
-            low, high = new_low, new_high
-            found = np.flatnonzero(hits >= threshold)
-            if len(found) >= wanted:
-                return found
-        return np.arange(rows)
+        order, rows = np.argsort(projected, axis=0), len(projected)
+        self.sorted = np.take_along_axis(projected, order, 0).T.copy()
+        self.places = np.empty(self.sorted.shape, np.min_scalar_type(rows))
+        np.put_along_axis(self.places, order.T, np.arange(rows, dtype=self.places.dtype)[None], 1)
+
+    def collisions(self, queries: np.ndarray, width: float) -> np.ndarray:
+        """A row per query: in how many of its windows, `width` to either side, each vector lies."""
+        shape = len(queries), self.places.shape[1]
+        counts = np.zeros(shape, np.min_scalar_type(len(self.places)))
+        above, inside = np.empty(shape, self.places.dtype), np.empty(shape, bool)
+        for line, places, centres in zip(self.sorted, self.places, queries.T, strict=True):
+            low = np.searchsorted(line, centres - width).astype(places.dtype)[:, None]
+            high = np.searchsorted(line, centres + width, "right").astype(places.dtype)[:, None]
+            np.subtract(places, low, out=above)  # unsigned: places below the window become large
+            np.less(above, high - low, out=inside)
+            np.add(counts, inside.view(np.uint8), out=counts)
+        return counts
+
+    def candidates(self, queries: np.ndarray, wanted: int, widths: np.ndarray, threshold: int) -> list[np.ndarray]:
+        """For each query the vectors in at least `threshold` of its windows, at the first
+        width that gives `wanted` of them; all vectors if none does."""
+        found = [np.arange(self.places.shape[1])] * len(queries)
+        left = np.arange(len(queries) if wanted < self.places.shape[1] else 0)
+        for width in widths:
+            enough = self.collisions(queries[left], width) >= threshold
+            done = np.count_nonzero(enough, axis=1) >= wanted
+            for at, row in zip(left[done], enough[done], strict=True):
+                found[at] = np.flatnonzero(row)
+            left = left[~done]
+            if not len(left):
+                break
+        return found
+
+
+def largest_products(vectors: np.ndarray, found: np.ndarray, query: np.ndarray, rough: np.ndarray,
+                     k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those `k` of the rows `found` with the largest inner product, ties to the first, and
+    the products. `rough` tells them in single precision, at a scale where none exceeds 1;
+    only rows that may be among the largest are multiplied again."""
+    if len(found) > k:
+        slack = 4 * np.finfo(np.float32).eps * (len(query) + 1)
+        found = found[rough >= np.partition(rough, -k)[-k] - slack]
+    scores = (vectors[found] * query).sum(1)
+    best = np.argsort(-scores, kind="stable")[:k]
+    return found[best], scores[best]
 
 
 def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.2) -> DataFrame:
@@ -82,19 +108,18 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20
         scaled = x / length
         level = np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(1)))
         index = CollisionIndex(np.column_stack([scaled, level]) @ turn)
-        asked_for = np.column_stack([unit(q), np.zeros(len(q))]) @ turn
-        widths = np.array([0.7, 0.85, 1.0, 1.2, 1.5, 2.0]) / np.sqrt(len(turn))
-        wanted, out = int(k + 1 + share * len(x)), []
-        for query_id, at, query in zip(block["vec_id"], asked_for, q, strict=True):
-            found = index.candidates(at, wanted, widths, int(0.62 * len(turn)))
-            found = found[ids[found] != query_id]
-            scores = (x[found] * query).sum(1)
-            if len(found) > k:
-                near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-                found, scores = found[near], scores[near]
-            best = np.argsort(-scores, kind="stable")[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[found[best]], "score": scores[best]}))
-        return pd.concat(out)
+        towards = unit(q)
+        asked_for = np.column_stack([towards, np.zeros(len(q))]) @ turn
+        widths = np.array(WIDTHS) / np.sqrt(len(turn))
+        wanted, threshold = int(k + 1 + share * len(x)), int(0.62 * len(turn))
+        small, towards, own, out = scaled.astype(np.float32), towards.astype(np.float32), block["vec_id"].to_numpy(), []
+        for start in range(0, len(q), QUERIES_AT_ONCE):
+            some = asked_for[start:start + QUERIES_AT_ONCE]
+            for at, found in enumerate(index.candidates(some, wanted, widths, threshold), start):
+                found = found[ids[found] != own[at]]
+                best, scores = largest_products(x, found, q[at], small[found] @ towards[at], k)
+                out.append((np.full(len(best), own[at]), ids[best], scores))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
     keys = ("dim", "shard", "block")
     found = deal(rows, "shard", shards, "block", blocks).groupBy(*keys).cogroup(

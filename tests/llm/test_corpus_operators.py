@@ -258,6 +258,31 @@ def test_vector_search_finds_the_nearest(vectors):
     assert hits >= 0.9 * 150
 
 
+def test_collisions_are_counted_per_window():
+    rng = np.random.default_rng(4)
+    rows, queries = rng.standard_normal((300, 5)), rng.standard_normal((7, 5))
+    rows[:40] = rows[0]  # ties in every array
+    index = vector_search.CollisionIndex(rows)
+    plain = (np.abs(rows[None] - queries[:, None]) <= 0.6).sum(2)
+    assert index.collisions(queries, 0.6).tolist() == plain.tolist()
+    found = index.candidates(queries, 30, np.array([0.6, 2.0]), 3)
+    for own, counts, wide in zip(found, plain, (np.abs(rows[None] - queries[:, None]) <= 2.0).sum(2), strict=True):
+        enough = [np.flatnonzero(c >= 3).tolist() for c in (counts, wide)] + [list(range(300))]
+        assert own.tolist() == next(x for x in enough if len(x) >= 30 or len(x) == 300)
+
+
+def test_vector_search_of_few_and_odd_rows(vectors):
+    _, table = vectors
+    few = table.filter("vec_id < 4 or vec_id >= 900").withColumn("score", F.lit("own")).withColumn("shard", F.lit(1))
+    got = vector_search.nearest_by_inner_product(few, few.filter("vec_id in (0, 903)"), k=10).collect()
+    # 990 repeats 3: a tie, which the smaller id wins
+    assert {r["vec_id"] for r in got} == {1, 2, 3, 990} and {r["query_id"] for r in got} == {0}
+    ranks = {r["vec_id"]: r["rank"] for r in got}
+    assert ranks[990] == ranks[3] + 1
+    assert vector_search.nearest_by_inner_product(few.limit(0), few.limit(0)).count() == 0
+    assert vector_dedup.group_near_vectors(few.limit(0)).count() == 0
+
+
 def test_near_vectors_share_a_component(vectors):
     base, table = vectors
     unit = base / np.linalg.norm(base, axis=1, keepdims=True)
