@@ -12,14 +12,17 @@ import os
 import re
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from research_signals.llm.words import byte_keys, word_spans
 
-STEP_BYTES = 1 << 21
-JOINED_WORDS = 200
+STEP_BYTES = 1 << 22
+JOINED_WORDS = 1000
 _OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SPACES = b" \t\n\v\f\r"
+# a to z and ß to ÿ, which no normal form changes, and the bytes that only they have in UTF-8
+_LETTERS = [chr(i) for i in (*range(97, 123), *range(0xDF, 0xF7), *range(0xF8, 0x100))]
+_LETTER_BYTES = bytes(sorted(set("".join(_LETTERS).encode())))
 
 
 def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -28,6 +31,21 @@ def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return both[np.diff(both, prepend=-1) > 0]
 
 
+def _for_letters(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The same vocabulary for words of _LETTERS with one space between them, without the
+    patterns that take apart any text; None if `tokenizer` doesn't leave such words whole."""
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    probe = " ".join([*_LETTERS, "".join(_LETTERS), "don t we re i ve he ll"])
+    normal = probe if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(probe)
+    if normal != probe or tokenizer.pre_tokenizer is None or [
+            x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)] != [
+            x for x, _ in plain.pre_tokenizer.pre_tokenize_str(probe)]:
+        return None
+    return plain
+
+
 class WordTokenizer:
     """`keeps_spaces` says whether white space is part of the tokens (byte-level vocabularies)
     or is dropped (vocabularies that mark the ends of words)."""
@@ -43,6 +61,7 @@ class WordTokenizer:
         # What the tokenizer does to every text makes more words alike, if it is done first
         plain, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lowers = plain is not None and plain.normalize_str("AZ") == "az"
+        self.for_letters = None if keeps_spaces else _for_letters(self.tokenizer)
         self.parts_signs = not keeps_spaces and parts is not None and len(parts.pre_tokenize_str("az,")) == 2
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -105,22 +124,26 @@ class WordTokenizer:
             alone = []
         apart = set(alone)
         joined = [i for i in range(len(words)) if i not in apart]
-        parts = [joined[at:at + JOINED_WORDS] for at in range(0, len(joined), JOINED_WORDS)]
-        found, counts = [np.empty(0, np.uint32)], np.zeros(len(words), np.int64)
-        order = []
+        letters = [] if self.for_letters is None else [i for i in joined if not words[i].translate(None, _LETTER_BYTES)]
+        apart = set(letters)
+        found, counts, order = [np.empty(0, np.uint32)], np.zeros(len(words), np.int64), []
         between = b"" if self.keeps_spaces else b" "
-        texts = [between.join([words[i] for i in part]).decode() for part in parts]
-        for part, text, encoding in zip(parts, texts, self._encode(texts), strict=True):
-            ids = np.array(encoding.ids, np.uint32)
-            sizes = self._sizes(text, [words[i] for i in part])
-            ends = np.cumsum(self.bytes_of[ids])
-            at = np.searchsorted(ends, np.cumsum(sizes)) + 1
-            if len(sizes) != len(part) or not len(ids) or at[-1] != len(ids) or (ends[at - 1] != np.cumsum(sizes)).any():
-                alone += part  # a token stands for more or fewer bytes than it shows
-                continue
-            found.append(ids)
-            counts[part] = np.diff(at, prepend=0)
-            order += part
+        for tokenizer, group in ((self.for_letters, letters), (self.tokenizer, [i for i in joined if i not in apart])):
+            parts = [group[at:at + JOINED_WORDS] for at in range(0, len(group), JOINED_WORDS)]
+            texts = [between.join([words[i] for i in part]).decode() for part in parts]
+            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False) if parts else []
+            for part, text, encoding in zip(parts, texts, encodings, strict=True):
+                own = [words[i] for i in part]
+                ids = np.array(encoding.ids, np.uint32)
+                sizes = np.array([len(w) for w in own]) if group is letters else self._sizes(text, own)
+                ends = np.cumsum(self.bytes_of[ids])
+                at = np.searchsorted(ends, np.cumsum(sizes)) + 1
+                if len(sizes) != len(part) or not len(ids) or at[-1] != len(ids) or (ends[at - 1] != np.cumsum(sizes)).any():
+                    alone += part  # a token stands for more or fewer bytes than it shows
+                    continue
+                found.append(ids)
+                counts[part] = np.diff(at, prepend=0)
+                order += part
         for i, encoding in zip(alone, self._encode([words[i].decode() for i in alone]), strict=True):
             found.append(np.array(encoding.ids, np.uint32))
             counts[i] = len(found[-1])

@@ -67,8 +67,16 @@ def _block_keys(data: bytes, values: np.ndarray, stem: int | None) -> np.ndarray
 
 
 def byte_keys(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Keys of the byte runs from `starts` to before `ends`; equal for equal runs."""
-    return span_keys(_RANDOM[np.frombuffer(data, np.uint8)], starts, ends)
+    """Keys of the byte runs from `starts` to before `ends`; equal for equal runs. The runs
+    come in order and don't overlap."""
+    at, out = 0, [np.empty(0, np.uint64)]
+    while at < len(starts):
+        first = starts[at]
+        after = max(at + 1, int(np.searchsorted(ends, first + _BLOCK - 1, "right")))
+        values = _RANDOM[np.frombuffer(data[first:ends[after - 1]], np.uint8)]
+        out.append(span_keys(values, starts[at:after] - first, ends[at:after] - first))
+        at = after
+    return np.concatenate(out)
 
 
 def word_keys(text: str | bytes | None, lower: bool = False, stem: int | None = None) -> np.ndarray:
