@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from research_signals.llm.token_ids import WordTokenizer
 
 _HEAD, _ID = struct.Struct("<QI"), struct.Struct("<qB")
+STEP = 6_000_000  # characters encoded at a time, within some 200 MB
 
 
 def masked_crc(data: bytes) -> int:
@@ -64,11 +65,9 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, keeps_space
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end = WordTokenizer(tokenizer, keeps_spaces), np.array([end_id], np.uint32)
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.iloc[at:at + 2000]
-                yield pd.DataFrame({"record": [
-                    frame(doc_id, np.concatenate([ids, end]))
-                    for doc_id, ids in zip(part["doc_id"], words.encode(part["text"].tolist()), strict=True)]})
+            yield pd.DataFrame({"record": [
+                frame(doc_id, np.concatenate([ids, end]))
+                for doc_id, ids in zip(batch["doc_id"], words.encode(batch["text"].tolist(), STEP), strict=True)]})
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = documents.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
