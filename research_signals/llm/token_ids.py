@@ -69,7 +69,7 @@ class WordTokenizer:
         About `step` characters are encoded at a time, in even parts: more of them take more
         memory and repeat fewer words."""
         total, step = sum(len(text or "") for text in texts), step or STEP_BYTES
-        enough = total / max(1, round(total / step))
+        enough = max(1, total / max(1, round(total / step)))
         out, waiting, size = [], [], 0
         for text in texts:
             waiting.append(text or "")
