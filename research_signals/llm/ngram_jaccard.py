@@ -105,8 +105,11 @@ def group_similar_documents(documents: DataFrame, shingle_words: int = 5, percen
     Two documents link when 100 * intersection >= percent * union of their sets of
     lower-cased (A-Z) shingles; component_id is the smallest doc_id that links reach. A
     text with fewer words than a shingle is one shingle; a null text, or one without
-    words, has none and links with nothing. doc_id must be unique and not null.
+    words, has none and links with nothing. doc_id must be unique and not null. `percent`
+    is over 50: below that, a single shingle may link with larger sets, which no signature finds.
     """
+    if not 50 < percent <= 100:
+        raise ValueError(f"percent must be over 50 and at most 100, not {percent}")
     spark = documents.sparkSession
     shared_dir(spark)
     texts = documents.select("doc_id", "text")

@@ -258,6 +258,12 @@ def test_vector_search_finds_the_nearest(vectors):
     assert hits >= 0.9 * 150
 
 
+def test_similarity_must_be_over_half(documents):
+    for percent in (0, 50, 101):
+        with pytest.raises(ValueError):
+            ngram_jaccard.group_similar_documents(documents, percent=percent)
+
+
 def test_collisions_are_counted_per_window():
     rng = np.random.default_rng(4)
     rows, queries = rng.standard_normal((300, 5)), rng.standard_normal((7, 5))
