@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.sql import functions as F
 
 from research_signals.operators import related, search
@@ -52,3 +53,20 @@ def test_documents_without_telling_words(spark):
     assert {d for d, _ in got} == {"a", "b", "c", "e", "f"}  # d lacks 'the', so that it says a little
     assert related.related_documents(docs.limit(0)).count() == 0
     assert related.related_documents(docs.limit(1)).count() == 0
+
+
+def test_centres_of_groups_stay_small(spark, sf001, monkeypatch):
+    """The centres, which one process holds, take a few bytes a document."""
+    held = []
+
+    class Watched(BisectingKMeans):
+        def _fit(self, dataset):
+            model = super()._fit(dataset)
+            held.append(sum(c.nbytes for c in model.clusterCenters()))
+            return model
+
+    monkeypatch.setattr(related, "BisectingKMeans", Watched)
+    snapshots = read_table(spark, sf001, "doc_snapshots")
+    related.related_documents(snapshots, group_rows=100)
+    n_groups = -(-search.current_documents(snapshots).count() // 100)
+    assert len(held) == 3 and max(held) <= 8000 * n_groups  # 4 bytes a document in groups of 2,000
