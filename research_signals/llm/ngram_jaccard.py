@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from research_signals.llm import exchange
-from research_signals.llm.counting import count_slots, slots
+from research_signals.llm.counting import count_slots, slots, used_slots
 from research_signals.llm.words import mixed, sequence_keys, shingle_set, word_keys
 from research_signals.operators.graph import connected_components
 from research_signals.workspace import shared_dir
@@ -49,7 +49,8 @@ _LEVEL_BITS = np.uint64(6)
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """0 for slots near the usual count, then one level for each doubling."""
     usual = np.median(counts)
-    return np.ceil(np.log2(np.maximum(counts - usual - 3 * np.sqrt(usual), 1))).astype(np.uint8)
+    above = np.maximum(counts - usual - 3 * np.sqrt(usual), 1)
+    return np.ceil(np.log2(above, out=above), out=above).astype(np.uint8)
 
 
 def order_by_frequency(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -265,8 +266,8 @@ def _verified(candidates: DataFrame, sets: DataFrame, texts: DataFrame, shingle_
     pairs = pairs.join(left, "a").join(right, "b").mapInPandas(bounded, "a long, b long").checkpoint()
     # Slots of the documents in question: a few others share one, but no text is shuffled.
     id_slots = lambda ids: slots(mixed(ids.to_numpy(np.int64).view(np.uint64)), WANTED_SLOTS)
-    wanted = count_slots(pairs, WANTED_SLOTS, lambda b: np.concatenate([id_slots(b["a"]), id_slots(b["b"])]))
-    wanted = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted > 0))
+    wanted = used_slots(pairs, WANTED_SLOTS, lambda b: np.concatenate([id_slots(b["a"]), id_slots(b["b"])]))
+    wanted = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         present = np.unpackbits(wanted.value)

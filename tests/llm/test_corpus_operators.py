@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from research_signals.llm import (
-    domain_scoring, ngram_jaccard, packing, piece_counts, record_files, source_mix, substring_dedup, toxicity,
-    vector_dedup, vector_search)
+    counting, domain_scoring, ngram_jaccard, packing, piece_counts, record_files, source_mix, substring_dedup,
+    toxicity, vector_dedup, vector_search)
 from research_signals.workspace import run_dir
 
 ROWS = "doc_id long, text string, source string, chunk string, size string"
@@ -301,3 +301,12 @@ def test_near_vectors_share_a_component(vectors):
     assert [got[i]["n_links"] for i in range(300)] == linked.sum(1).tolist()
     assert [got[i]["component_id"] for i in range(300)] == component.tolist()
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in got if i >= 900)
+
+
+def test_used_slots_are_those_counted(spark):
+    rows = spark.range(0, 900, 1, 3)
+    found = lambda batch: (batch["id"].to_numpy() * 7919) % (1 << 18)
+    counts = counting.count_slots(rows, 1 << 18, found)
+    assert counts.sum() == 900 and set(np.flatnonzero(counts)) == {i * 7919 % (1 << 18) for i in range(900)}
+    assert (np.unpackbits(counting.used_slots(rows, 1 << 18, found)) == (counts > 0)).all()
+    assert not counting.used_slots(rows.limit(0), 1 << 18, found).any()
