@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from research_signals.llm.words import byte_keys, word_spans
 
-STEP_BYTES = 1 << 21
+STEP_BYTES = 6_000_000  # encoded at a time, within some 200 MB of memory
 JOINED_WORDS = 1000
 _OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SPACES = b" \t\n\v\f\r"
@@ -64,12 +64,12 @@ class WordTokenizer:
         self.for_letters = None if keeps_spaces else _for_letters(self.tokenizer)
         self.parts_signs = not keeps_spaces and parts is not None and len(parts.pre_tokenize_str("az,")) == 2
 
-    def encode(self, texts: list[str | None], step: int | None = None) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text, without special tokens; none for a null text.
-        About `step` characters are encoded at a time, in even parts: more of them take more
+        About STEP_BYTES characters are encoded at a time, in even parts: more of them take more
         memory and repeat fewer words."""
-        total, step = sum(len(text or "") for text in texts), step or STEP_BYTES
-        enough = max(1, total / max(1, round(total / step)))
+        total = sum(len(text or "") for text in texts)
+        enough = max(1, total / max(1, round(total / STEP_BYTES)))
         out, waiting, size = [], [], 0
         for text in texts:
             waiting.append(text or "")

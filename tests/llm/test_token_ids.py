@@ -42,3 +42,12 @@ def test_ids_equal_those_of_whole_texts(tmp_path, monkeypatch, keeps_spaces):
     got = words.encode(list(texts))
     assert [x.tolist() for x in got] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert words.encode([]) == []
+
+
+def test_words_of_many_texts_are_encoded_once(tmp_path):
+    tokenizer(True).save(str(tmp_path / "made_up.json"))
+    words, asked = token_ids.WordTokenizer(str(tmp_path / "made_up.json"), True), []
+    distinct = words._distinct
+    words._distinct = lambda found: asked.extend(found) or distinct(found)
+    got = words.encode([" on is" * 1000] * 900)
+    assert len(got) == 900 and len(asked) == len(set(asked)) == 2
