@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from research_signals import jobs
@@ -111,3 +112,14 @@ def test_keywords_are_removed_as_whole_words(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(
         without_whole_words(F.col("t"), ["agent", "Agents", "multi-agent", "tool use"]).alias("t")).collect()
     assert [r.t for r in rows] == [" ", "an  ,   agentic", "   ", "éagent agent_x", "tool   use"]
+
+
+def test_likeness_after_an_observed_write(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    docs = spark.range(12).selectExpr(
+        "cast(id as string) as doc_id", "'arxiv' as source", "if(id % 2 = 0, 'reef tide', 'oven bread') as title",
+        "'' as body_text", "array('') as tags", "timestamp'2025-01-01' as ingested_at")
+    got = learned.topic_likeness(docs, {"sea": ["reef"]}).collect()
+    assert len(got) == 12 and all((r.score > 0.5) == r.has_topic for r in got)
