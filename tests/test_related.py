@@ -55,18 +55,20 @@ def test_documents_without_telling_words(spark):
     assert related.related_documents(docs.limit(1)).count() == 0
 
 
-def test_centres_of_groups_stay_small(spark, sf001, monkeypatch):
+def test_centres_of_groups_stay_small(spark, monkeypatch):
     """The centres, which one process holds, take a few bytes a document."""
     held = []
 
     class Watched(BisectingKMeans):
         def _fit(self, dataset):
             model = super()._fit(dataset)
-            held.append(sum(c.nbytes for c in model.clusterCenters()))
+            held.append([c.nbytes for c in model.clusterCenters()])
             return model
 
     monkeypatch.setattr(related, "BisectingKMeans", Watched)
-    snapshots = read_table(spark, sf001, "doc_snapshots")
-    related.related_documents(snapshots, group_rows=100)
-    n_groups = -(-search.current_documents(snapshots).count() // 100)
-    assert len(held) == 3 and max(held) <= 8000 * n_groups  # 4 bytes a document in groups of 2,000
+    docs = spark.range(300).selectExpr(
+        "cast(id as string) as doc_id", "concat_ws(' ', 'w' || id % 7, 'x' || id % 11, 'y' || id % 13) as title",
+        "null as body_text", "array('') as tags", "timestamp'2025-01-01' as ingested_at")
+    related.related_documents(docs, group_rows=50)
+    assert len(held) == 3 and all(1 < len(sizes) <= 6 for sizes in held)
+    assert max(map(max, held)) <= 8000  # 4 bytes a document in groups of 2,000
