@@ -11,12 +11,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PACKED_KEYS = "chunk int, bucket int, keys binary"
 
 
+def free_unused() -> None:
+    """Give back the memory that Arrow keeps from earlier batches. Python workers outlive
+    their tasks, and would hold it through all later stages of a session."""
+    pa.default_memory_pool().release_unused()
+
+
 def chunk_count(spark: SparkSession) -> int:
     """Twice the shuffle partitions of the session: the setting that grows with the data."""
     return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))

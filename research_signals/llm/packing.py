@@ -79,7 +79,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, keeps_spaces: bool, end_i
         words = WordTokenizer(tokenizer, keeps_spaces)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], words.encode(batch["text"].tolist()), strict=True):
+            for doc_id, ids in zip(batch["doc_id"], words.encode_each(batch["text"].tolist()), strict=True):
                 data = ids.astype("<u4").tobytes() + end_id.to_bytes(4, "little")
                 total = len(data) // 4
                 rows += [(doc_id, at, min(window, total - at), zlib.crc32(data[4 * at:4 * (at + window)]), total)

@@ -66,7 +66,7 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, keeps_space
         for batch in batches:
             yield pd.DataFrame({"record": [
                 frame(doc_id, np.concatenate([ids, end]))
-                for doc_id, ids in zip(batch["doc_id"], words.encode(batch["text"].tolist()), strict=True)]})
+                for doc_id, ids in zip(batch["doc_id"], words.encode_each(batch["text"].tolist()), strict=True)]})
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = documents.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")

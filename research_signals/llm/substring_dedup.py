@@ -192,6 +192,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     texts = exchange.with_chunk(documents.select("doc_id", "text"), chunks)
 
     def anchors_of(rows: pd.DataFrame) -> pd.DataFrame:
+        exchange.free_unused()
         found = [np.unique(window_anchors(word_keys(x), window)) for x in rows["text"]]
         return exchange.packed(int(rows["chunk"].iloc[0]), exchange.at_most_twice(found), chunks)
 
@@ -199,6 +200,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
         texts.groupBy("chunk").applyInPandas(anchors_of, exchange.PACKED_KEYS))
 
     def segments_of(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        exchange.free_unused()
         rows = rows.sort_values("doc_id")
         own = Segments(rows["text"].tolist(), np.sort(exchange.unpacked(found["keys"])), window)
         _, once = np.unique(own.digest, return_index=True)  # the first has the smallest id
@@ -218,6 +220,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
         "chunk int, shard int, anchors binary, digests binary, docs binary, sizes binary, words binary")
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
+        exchange.free_unused()
         ends = np.cumsum(exchange.unpacked(rows["sizes"], np.int32))
         flags = repeated_windows(
             exchange.unpacked(rows["docs"], np.int64), exchange.unpacked(rows["anchors"]),
@@ -230,6 +233,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
         match, "chunk int, anchors binary, digests binary, docs binary, sizes binary, repeated binary")
 
     def cut(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        exchange.free_unused()
         rows = rows.sort_values("doc_id", ignore_index=True)
         own = Segments(rows["text"].tolist(), np.unique(exchange.unpacked(found["anchors"])), window)
         digests = exchange.unpacked(found["digests"])

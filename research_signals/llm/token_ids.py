@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -46,6 +47,12 @@ def _for_letters(tokenizer: Tokenizer) -> Tokenizer | None:
     return plain
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    """The ids of one text. The library's results hold some 100 bytes a token, so that many
+    texts at once take far more memory, and longer, than one after the other."""
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
 class WordTokenizer:
     """`keeps_spaces` says whether white space is part of the tokens (byte-level vocabularies)
     or is dropped (vocabularies that mark the ends of words)."""
@@ -65,19 +72,24 @@ class WordTokenizer:
         self.parts_signs = not keeps_spaces and parts is not None and len(parts.pre_tokenize_str("az,")) == 2
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Unsigned 32-bit ids of each text, without special tokens; none for a null text.
-        About STEP_BYTES characters are encoded at a time, in even parts: more of them take more
-        memory and repeat fewer words."""
+        """Unsigned 32-bit ids of each text, without special tokens; none for a null text."""
+        return list(self.encode_each(texts))
+
+    def encode_each(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The same one by one, for callers that don't keep them. About STEP_BYTES characters
+        are encoded at a time, in even parts: more of them take more memory and repeat fewer
+        words."""
         total = sum(len(text or "") for text in texts)
         enough = max(1, total / max(1, round(total / STEP_BYTES)))
-        out, waiting, size = [], [], 0
+        waiting, size = [], 0
         for text in texts:
             waiting.append(text or "")
             size += len(waiting[-1])
             if size >= enough:
-                out += self._step(waiting)
+                yield from self._step(waiting)
                 waiting, size = [], 0
-        return out + (self._step(waiting) if waiting else [])
+        if waiting:
+            yield from self._step(waiting)
 
     def _step(self, texts: list[str]) -> list[np.ndarray]:
         whole = {}
@@ -97,8 +109,8 @@ class WordTokenizer:
         after = np.concatenate([[0], np.cumsum(sizes)])
         found = ids[np.repeat(begins[:-1][word] - after[:-1], sizes) + np.arange(after[-1])]
         out = np.split(found, after[np.searchsorted(starts, last[1:-1])])[:len(texts)]
-        for i, encoding in zip(whole, self.tokenizer.encode_batch_fast(list(whole.values()), add_special_tokens=False), strict=True):
-            out[i] = np.array(encoding.ids, np.uint32)
+        for i, text in whole.items():
+            out[i] = _ids(self.tokenizer, text)
         return out
 
     def _words(self, data: bytes, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,12 +145,11 @@ class WordTokenizer:
         found, counts, order = [np.empty(0, np.uint32)], np.zeros(len(words), np.int64), []
         between = b"" if self.keeps_spaces else b" "
         for tokenizer, group in ((self.for_letters, letters), (self.tokenizer, [i for i in joined if i not in apart])):
-            parts = [group[at:at + JOINED_WORDS] for at in range(0, len(group), JOINED_WORDS)]
-            texts = [between.join([words[i] for i in part]).decode() for part in parts]
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False) if parts else []
-            for part, text, encoding in zip(parts, texts, encodings, strict=True):
+            for start in range(0, len(group), JOINED_WORDS):
+                part = group[start:start + JOINED_WORDS]
                 own = [words[i] for i in part]
-                ids = np.array(encoding.ids, np.uint32)
+                text = between.join(own).decode()
+                ids = _ids(tokenizer, text)
                 sizes = np.array([len(w) for w in own]) if group is letters else self._sizes(text, own)
                 ends = np.cumsum(self.bytes_of[ids])
                 at = np.searchsorted(ends, np.cumsum(sizes)) + 1
@@ -148,8 +159,8 @@ class WordTokenizer:
                 found.append(ids)
                 counts[part] = np.diff(at, prepend=0)
                 order += part
-        for i, encoding in zip(alone, self._encode([words[i].decode() for i in alone]), strict=True):
-            found.append(np.array(encoding.ids, np.uint32))
+        for i in alone:
+            found.append(_ids(self.tokenizer, words[i].decode()))
             counts[i] = len(found[-1])
             order.append(i)
         ids, order = np.concatenate(found), np.array(order, np.int64)
@@ -161,9 +172,6 @@ class WordTokenizer:
         sorted_ids[place] = ids
         return sorted_ids, begins
 
-    def _encode(self, texts: list[str]) -> list:
-        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-
     def _sizes(self, text: str, words: list[bytes]) -> np.ndarray:
         """Bytes of each joined word as the tokenizer's own normaliser leaves it."""
         if text.isascii() or self.tokenizer.normalizer is None:

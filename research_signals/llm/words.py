@@ -11,7 +11,7 @@ import numpy as np
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SPACES = b" \t\n\v\f\r"
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17  # bytes; every Python worker holds two tables of as many numbers
 _RANDOM = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
 _AS_WRITTEN = _RANDOM.copy()
 _AS_WRITTEN[list(_SPACES)] = 0

@@ -51,3 +51,14 @@ def test_words_of_many_texts_are_encoded_once(tmp_path):
     words._distinct = lambda found: asked.extend(found) or distinct(found)
     got = words.encode([" on is" * 1000] * 900)
     assert len(got) == 900 and len(asked) == len(set(asked)) == 2
+
+
+def test_ids_come_before_later_texts_are_encoded(tmp_path, monkeypatch):
+    monkeypatch.setattr(token_ids, "STEP_BYTES", 10)
+    tokenizer(True).save(str(tmp_path / "made_up.json"))
+    words, steps = token_ids.WordTokenizer(str(tmp_path / "made_up.json"), True), []
+    step = words._step
+    words._step = lambda texts: steps.append(len(texts)) or step(texts)
+    found = words.encode_each(["on is on is"] * 50)
+    assert len(next(found)) and steps == [1]
+    assert len(list(found)) == 49 and sum(steps) == 50
