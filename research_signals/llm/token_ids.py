@@ -3,7 +3,8 @@
 Tokenizers split a text at white space before anything else, so each distinct word of some
 texts is encoded only once. Words go to the library joined, as making a result for each of
 them takes longer than encoding it; how many bytes a token stands for tells where one ends.
-Words are told apart by 64-bit keys. Nothing is remembered from one call to the next.
+Words are told apart by 64-bit keys. Each WordTokenizer remembers the words it has met, up to
+a fixed size, for all texts that it encodes.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from research_signals.llm.words import byte_keys, word_spans
 
-STEP_BYTES = 6_000_000  # encoded at a time, within some 200 MB of memory
+STEP_BYTES = 2_000_000  # encoded at a time, within some 70 MB of memory
+REMEMBERED = 5_000_000  # words and ids, some 50 MB
 JOINED_WORDS = 1000
 _OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SPACES = b" \t\n\v\f\r"
@@ -69,7 +71,8 @@ class WordTokenizer:
         plain, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lowers = plain is not None and plain.normalize_str("AZ") == "az"
         self.for_letters = None if keeps_spaces else _for_letters(self.tokenizer)
-        self.parts_signs = not keeps_spaces and parts is not None and len(parts.pre_tokenize_str("az,")) == 2
+        self.parts_signs = parts is not None and len(parts.pre_tokenize_str("az,")) == 2
+        self._forget()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text, without special tokens; none for a null text."""
@@ -77,8 +80,7 @@ class WordTokenizer:
 
     def encode_each(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The same one by one, for callers that don't keep them. About STEP_BYTES characters
-        are encoded at a time, in even parts: more of them take more memory and repeat fewer
-        words."""
+        are encoded at a time, in even parts."""
         total = sum(len(text or "") for text in texts)
         enough = max(1, total / max(1, round(total / STEP_BYTES)))
         waiting, size = [], 0
@@ -103,16 +105,35 @@ class WordTokenizer:
         data, last = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
         data = data.lower() if self.lowers else data
         starts, ends = self._words(data, last)
-        _, first, word = np.unique(byte_keys(data, starts, ends), return_index=True, return_inverse=True)
-        ids, begins = self._distinct([data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
-        sizes = np.diff(begins)[word]
+        keys, first, word = np.unique(byte_keys(data, starts, ends), return_index=True, return_inverse=True)
+        place = self._places(keys, data, starts[first], ends[first])[word]
+        sizes = self.sizes[place]
         after = np.concatenate([[0], np.cumsum(sizes)])
-        found = ids[np.repeat(begins[:-1][word] - after[:-1], sizes) + np.arange(after[-1])]
+        found = self.ids[np.repeat(self.begins[place] - after[:-1], sizes) + np.arange(after[-1])]
         out = np.split(found, after[np.searchsorted(starts, last[1:-1])])[:len(texts)]
         for i, text in whole.items():
             out[i] = _ids(self.tokenizer, text)
         return out
 
+    def _forget(self) -> None:
+        """Start without known words: their keys, rising, and where in `ids` theirs are."""
+        self.keys, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.begins, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _places(self, keys: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The places of words among the known ones; those not met before are encoded. `keys`
+        are distinct and rise."""
+        if len(self.keys) + len(self.ids) > REMEMBERED:
+            self._forget()
+        at = np.searchsorted(self.keys, keys)
+        new = np.searchsorted(self.keys, keys, "right") == at
+        ids, begins = self._distinct([data[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+        self.keys = np.insert(self.keys, at[new], keys[new])
+        self.begins = np.insert(self.begins, at[new], begins[:-1] + len(self.ids))
+        self.sizes = np.insert(self.sizes, at[new], np.diff(begins))
+        self.ids = np.concatenate([self.ids, ids])
+        return at + np.cumsum(new) - new
+
     def _words(self, data: bytes, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the words of texts laid end to end begin and end. If white space counts, a
         word has all of it that stands before, and what ends a text is a word as well."""

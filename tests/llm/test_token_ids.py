@@ -62,3 +62,18 @@ def test_ids_come_before_later_texts_are_encoded(tmp_path, monkeypatch):
     found = words.encode_each(["on is on is"] * 50)
     assert len(next(found)) and steps == [1]
     assert len(list(found)) == 49 and sum(steps) == 50
+
+
+@pytest.mark.parametrize("keeps_spaces", [True, False])
+def test_words_of_earlier_calls_and_before_commas_are_known(tmp_path, monkeypatch, keeps_spaces):
+    plain = tokenizer(keeps_spaces)
+    plain.save(str(tmp_path / "made_up.json"))
+    words, asked = token_ids.WordTokenizer(str(tmp_path / "made_up.json"), keeps_spaces), []
+    distinct = words._distinct
+    words._distinct = lambda found: asked.extend(found) or distinct(found)
+    texts = [" on is,", " is on, on. is", " son on is. son,"]
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [words.encode([t])[0].tolist() for t in texts] == expected
+    assert sorted(x.strip() for x in asked) == [b",", b".", b"is", b"on", b"son"]
+    monkeypatch.setattr(token_ids, "REMEMBERED", 3)  # all is forgotten before each text
+    assert [words.encode([t])[0].tolist() for t in texts] == expected
