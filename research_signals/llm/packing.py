@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from research_signals.llm.token_ids import WordTokenizer
+from research_signals.llm.token_ids import word_tokenizer
 from research_signals.workspace import shared_dir
 
 
@@ -76,7 +76,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, keeps_spaces: bool, end_i
     with `end_id` as the last. A null text is an empty one."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(tokenizer, keeps_spaces)
+        words = word_tokenizer(tokenizer, keeps_spaces)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], words.encode_each(batch["text"].tolist()), strict=True):

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from research_signals.llm.token_ids import WordTokenizer
+from research_signals.llm.token_ids import word_tokenizer
 
 _HEAD, _ID = struct.Struct("<QI"), struct.Struct("<qB")
 
@@ -62,7 +62,7 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, keeps_space
     spark = documents.sparkSession
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordTokenizer(tokenizer, keeps_spaces), np.array([end_id], np.uint32)
+        words, end = word_tokenizer(tokenizer, keeps_spaces), np.array([end_id], np.uint32)
         for batch in batches:
             yield pd.DataFrame({"record": [
                 frame(doc_id, np.concatenate([ids, end]))

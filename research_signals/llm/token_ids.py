@@ -3,8 +3,8 @@
 Tokenizers split a text at white space before anything else, so each distinct word of some
 texts is encoded only once. Words go to the library joined, as making a result for each of
 them takes longer than encoding it; how many bytes a token stands for tells where one ends.
-Words are told apart by 64-bit keys. Each WordTokenizer remembers the words it has met, up to
-a fixed size, for all texts that it encodes.
+Words are told apart by 64-bit keys. A WordTokenizer remembers the words it has met, up to a
+fixed size, and a Python worker keeps the last one for its next tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -198,3 +199,13 @@ class WordTokenizer:
         if text.isascii() or self.tokenizer.normalizer is None:
             return np.array([len(w) for w in words])
         return np.array([len(w) for w in self.tokenizer.normalizer.normalize_str(text).encode().split(b" ")])
+
+
+def word_tokenizer(path: str, keeps_spaces: bool) -> WordTokenizer:
+    """The WordTokenizer of a file, loaded again only if the file has changed."""
+    return _loaded(path, keeps_spaces, os.stat(path).st_mtime_ns)
+
+
+@lru_cache(maxsize=1)
+def _loaded(path: str, keeps_spaces: bool, changed: int) -> WordTokenizer:
+    return WordTokenizer(path, keeps_spaces)

@@ -1,5 +1,6 @@
 """Token ids of joined words equal those of whole texts. All texts are made up for the test."""
 
+import os
 import random
 
 import pytest
@@ -77,3 +78,14 @@ def test_words_of_earlier_calls_and_before_commas_are_known(tmp_path, monkeypatc
     assert sorted(x.strip() for x in asked) == [b",", b".", b"is", b"on", b"son"]
     monkeypatch.setattr(token_ids, "REMEMBERED", 3)  # all is forgotten before each text
     assert [words.encode([t])[0].tolist() for t in texts] == expected
+
+
+def test_a_file_is_loaded_once_until_it_changes(tmp_path):
+    path = str(tmp_path / "made_up.json")
+    tokenizer(True).save(path)
+    first = token_ids.word_tokenizer(path, True)
+    assert token_ids.word_tokenizer(path, True) is first
+    assert token_ids.word_tokenizer(path, False) is not first
+    first = token_ids.word_tokenizer(path, True)
+    os.utime(path, ns=(1, 1))
+    assert token_ids.word_tokenizer(path, True) is not first
